@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, corpus, questions
+from tidings.plans import answers, corpus, ingest, questions, replies
 
 JOBS = {
     "derive_titles": corpus.derive_titles,
@@ -37,6 +37,18 @@ JOBS = {
     "keyword_match_totals": answers.keyword_match_totals,
     "request_totals": answers.request_totals,
     "nest_results": answers.nest_results,
+    "unfence_replies": replies.unfence_replies,
+    "parse_replies": replies.parse_replies,
+    "final_keywords": replies.final_keywords,
+    "nl_search_model": replies.nl_search_model,
+    "reply_quarantine": replies.reply_quarantine,
+    "parse_structured_replies": replies.parse_structured_replies,
+    "model_rule_agreement": replies.model_rule_agreement,
+    "csv_records": ingest.csv_records,
+    "validate_drops": ingest.validate_drops,
+    "ingest_report": ingest.ingest_report,
+    "ingest_corpus": ingest.ingest_corpus,
+    "ingest_replace": ingest.ingest_replace,
 }
 
 

@@ -29,6 +29,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,28 +66,35 @@ class CorpusIndex:
     def __init__(self, articles: DataFrame, id_col: str = "row_id", text_col: str = "text"):
         self.articles = articles
         self.id_col = id_col
-        self.docs = articles.select(
-            F.col(id_col).alias("row_id"), fold_ascii(text_col).alias("folded")
-        )
+        texts = articles.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"))
+        parallelism = articles.sparkSession.sparkContext.defaultParallelism
+        if not articles.isStreaming and texts.rdd.getNumPartitions() < parallelism:
+            # A corpus held in few large row groups would tokenise in few tasks; spread it
+            # first. Large corpora already scan in many splits and skip this shuffle.
+            texts = texts.repartition(parallelism)
+        self.docs = texts.select("row_id", fold_ascii("text").alias("folded"))
 
     @cached_property
     def doc_runs(self) -> DataFrame:
         """(row_id, run): the distinct letter-digit runs of each article's folded text."""
         runs = F.array_distinct(F.regexp_extract_all("folded", F.lit(WORD_RUN), 0))
-        return self.docs.select("row_id", F.explode(runs).alias("run"))
-
-    def newest_per_run(self, k: int) -> DataFrame:
-        """(run, row_id) for the k newest articles holding each run."""
-        return top_per_key(self.doc_runs, ["run"], k).select("run", "row_id")
-
-    def runs_containing(self, anchors: DataFrame) -> DataFrame:
+        doc_runs = self.docs.select("row_id", F.explode(runs).alias("run"))
+        # Read twice (vocabulary and postings); kept so the texts are tokenised once.
+        return doc_runs if self.articles.isStreaming else doc_runs.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def newest_per_run(self, k: int, runs: DataFrame | None = None) -> DataFrame:
+        """(run, row_id) for the k newest articles holding each run, optionally only for the
+        runs listed in `runs` (a semi-join that shrinks the ranking input first)."""
+        postings = self.doc_runs
+        if runs is not None:
+            postings = postings.join(runs.select("run").distinct(), "run", "left_semi")
+        return top_per_key(postings, ["run"], k).select("run", "row_id")
+
+    def runs_containing(self, anchors: DataFrame, lengths: list[int]) -> DataFrame:
         """(anchor, run) for every distinct run that contains an anchor as a substring.
 
         Each distinct run is cut into its substrings of the anchor lengths present, so the
         work is the vocabulary size times the number of distinct anchor lengths."""
-        lengths = sorted(
-            r[0] for r in anchors.select(F.length("anchor")).distinct().collect() if r[0]
-        )
         if not lengths:
             return anchors.select("anchor", F.lit(None).cast("string").alias("run")).limit(0)
         vocab = self.doc_runs.select("run").distinct()
@@ -107,6 +116,18 @@ class CorpusIndex:
 
     # -- pattern preparation -------------------------------------------------------------
 
+    def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], int]:
+        """Distinct pattern shapes (kept for reuse), the anchor lengths present and the
+        number of letter-less patterns, gathered in one small job."""
+        shapes = self._shapes(patterns).persist()
+        info = shapes.agg(
+            F.collect_set(
+                F.when(F.col("kind").isin("exact", "verify"), F.length("anchor"))
+            ).alias("lengths"),
+            F.count(F.when(F.col("kind") == "scan", 1)).alias("scans"),
+        ).first()
+        return shapes, sorted(x for x in info["lengths"] if x), int(info["scans"])
+
     def _shapes(self, patterns: DataFrame) -> DataFrame:
         """Distinct patterns with their folded form, anchor and kind."""
         folded = fold_ascii("pattern")
@@ -134,9 +155,8 @@ class CorpusIndex:
             .select("pattern", "row_id")
         )
 
-    def _scan(self, scan_patterns: DataFrame) -> DataFrame:
+    def _scan(self, scan_patterns: DataFrame, count: int) -> DataFrame:
         """Letter-less patterns checked against every text, broadcast in bounded chunks."""
-        count = scan_patterns.count()
         if count == 0:
             return scan_patterns.select("pattern", F.lit(None).cast("bigint").alias("row_id")).limit(0)
         chunks = (count + BROADCAST_PATTERN_LIMIT - 1) // BROADCAST_PATTERN_LIMIT
@@ -163,9 +183,9 @@ class CorpusIndex:
         """(pattern, row_id) for every article matching each distinct pattern.
 
         `patterns` has a string column `pattern`; null is treated as ''."""
-        shapes = self._shapes(patterns)
+        shapes, lengths, scans = self._prepare(patterns)
         anchored = shapes.filter(F.col("kind").isin("exact", "verify"))
-        anchor_runs = self.runs_containing(anchored.select("anchor").distinct())
+        anchor_runs = self.runs_containing(anchored.select("anchor").distinct(), lengths)
         via_runs = (
             anchored.join(anchor_runs, "anchor")
             .join(self.doc_runs, "run")
@@ -174,7 +194,7 @@ class CorpusIndex:
         )
         exact = via_runs.filter(F.col("kind") == "exact").select("pattern", "row_id")
         verified = self._verify(via_runs.filter(F.col("kind") == "verify"))
-        scanned = self._scan(shapes.filter(F.col("kind") == "scan"))
+        scanned = self._scan(shapes.filter(F.col("kind") == "scan"), scans)
         everything = self._all_pairs(shapes)
         return exact.unionByName(verified).unionByName(scanned).unionByName(everything)
 
@@ -187,14 +207,15 @@ class CorpusIndex:
 
     def top_k(self, patterns: DataFrame, k: int = 10) -> DataFrame:
         """(pattern, rank, row_id): the k newest matching articles per distinct pattern."""
-        shapes = self._shapes(patterns)
+        shapes, lengths, scans = self._prepare(patterns)
         exact = shapes.filter(F.col("kind") == "exact")
         anchor_runs = self.runs_containing(
-            shapes.filter(F.col("kind").isin("exact", "verify")).select("anchor").distinct()
+            shapes.filter(F.col("kind").isin("exact", "verify")).select("anchor").distinct(),
+            lengths,
         )
+        exact_runs = exact.join(anchor_runs, "anchor")
         exact_hits = (
-            exact.join(anchor_runs, "anchor")
-            .join(self.newest_per_run(k), "run")
+            exact_runs.join(self.newest_per_run(k, exact_runs), "run")
             .select("pattern", "row_id")
             .distinct()
         )
@@ -205,7 +226,7 @@ class CorpusIndex:
             .select("pattern", "folded_pattern", "row_id")
             .distinct()
         )
-        scanned = self._scan(shapes.filter(F.col("kind") == "scan"))
+        scanned = self._scan(shapes.filter(F.col("kind") == "scan"), scans)
         ranked = top_per_key(exact_hits.unionByName(verify_hits).unionByName(scanned), ["pattern"], k)
         latest = newest(self.docs.select("row_id"), k).select(
             F.lit("").alias("pattern"), "rank", "row_id"

@@ -6,6 +6,7 @@ newest articles overall, so every question is answered by one equi-join on its p
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ def answer(
 
     Rejected questions keep their error and null outputs; accepted ones get the ids of their
     keyword's k newest matches, an empty list when nothing matches."""
+    all_questions = all_questions.persist(StorageLevel.MEMORY_AND_DISK)
     valid = all_questions.filter(F.col("error").isNull())
     ids = ranked_ids(keyword_hits(articles, valid, k), ["pattern"])
     return (
