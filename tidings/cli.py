@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, corpus, ingest, questions, replies
+from tidings.plans import answers, browse, corpus, ingest, questions, replies, traffic
 
 JOBS = {
     "derive_titles": corpus.derive_titles,
@@ -49,6 +49,13 @@ JOBS = {
     "ingest_report": ingest.ingest_report,
     "ingest_corpus": ingest.ingest_corpus,
     "ingest_replace": ingest.ingest_replace,
+    "browse_news": browse.browse_news,
+    "search_pages": browse.search_pages,
+    "repeat_tags": traffic.repeat_tags,
+    "repeat_summary": traffic.repeat_summary,
+    "approx_top_keywords": traffic.approx_top_keywords,
+    "approx_keyword_reach": traffic.approx_keyword_reach,
+    "approx_keyword_totals": traffic.approx_keyword_totals,
 }
 
 

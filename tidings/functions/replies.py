@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import col_of, unicode_trim
@@ -19,8 +19,13 @@ def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is exactly one standard JSON object, else null.
 
     The text is parsed inside brackets, so trailing prose, a second value or truncation
-    make it invalid; arrays, scalars, null, single quotes and empty text are rejected too."""
+    make it invalid; arrays, scalars, null, single quotes and empty text are rejected too.
+    The parse appears once in the expression, so it is evaluated once per row."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    return F.transform(F.array(wrapped), _single_object)[0]
+
+
+def _single_object(wrapped: Column) -> Column:
     first = F.variant_get(wrapped, "$[0]", "variant")
     one_object = (
         F.schema_of_variant(first).startswith("OBJECT")
@@ -29,30 +34,43 @@ def json_object(text: Column | str) -> Column:
     return F.when(one_object, first)
 
 
+def with_json_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Adds `out_col`: the `json_object` of `text_col`, as its own column so later
+    expressions refer to it instead of repeating the parse."""
+    return df.withColumn(out_col, json_object(text_col))
+
+
 def _type_of(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def _typed(obj: Column, field: str, keep, as_type: str) -> Column:
+    """A field of a VARIANT object cast to `as_type` when keep(type name) holds, else null;
+    the field is looked up once."""
+    value = F.try_variant_get(obj, f"$.{field}", "variant")
+    return F.transform(
+        F.array(value), lambda v: F.when(keep(F.schema_of_variant(v)), F.try_variant_get(v, "$", as_type))
+    )[0]
+
+
 def string_or_number(obj: Column, field: str) -> Column:
     """A field's string value as is, or a number's decimal text; null for other types."""
-    value = F.try_variant_get(obj, f"$.{field}", "variant")
-    kind = _type_of(value)
-    usable = (kind == "STRING") | kind.isin(*NUMERIC_VARIANTS) | kind.startswith("DECIMAL")
-    return F.when(usable, F.try_variant_get(obj, f"$.{field}", "string"))
+    return _typed(
+        obj,
+        field,
+        lambda kind: (kind == "STRING") | kind.isin(*NUMERIC_VARIANTS) | kind.startswith("DECIMAL"),
+        "string",
+    )
 
 
 def string_field(obj: Column, field: str) -> Column:
     """A field's value when it is a JSON string, else null."""
-    value = F.try_variant_get(obj, f"$.{field}", "variant")
-    return F.when(_type_of(value) == "STRING", F.try_variant_get(obj, f"$.{field}", "string"))
+    return _typed(obj, field, lambda kind: kind == "STRING", "string")
 
 
 def int_field(obj: Column, field: str) -> Column:
     """A field's value when it is a JSON integer that fits INT, else null (no range check)."""
-    value = F.try_variant_get(obj, f"$.{field}", "variant")
-    return F.when(
-        _type_of(value).isin(*INTEGER_VARIANTS), F.try_variant_get(obj, f"$.{field}", "int")
-    )
+    return _typed(obj, field, lambda kind: kind.isin(*INTEGER_VARIANTS), "int")
 
 
 def unfence(reply: Column | str) -> Column:

@@ -37,6 +37,9 @@ from pyspark.sql import functions as F
 from tidings.functions.text import WORD_RUN, contains_pattern, fold_ascii, keyword_match
 from tidings.operators.ranking import newest, top_per_key
 
+# Kinds of pattern: empty (every article), letters and digits only, other anchored, letter-less.
+KINDS = ("all", "exact", "verify", "scan")
+
 # Largest number of distinct letter-less keywords broadcast in one nested-loop join.
 BROADCAST_PATTERN_LIMIT = 10_000
 
@@ -116,17 +119,18 @@ class CorpusIndex:
 
     # -- pattern preparation -------------------------------------------------------------
 
-    def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], int]:
+    def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], dict[str, int]]:
         """Distinct pattern shapes (kept for reuse), the anchor lengths present and the
-        number of letter-less patterns, gathered in one small job."""
-        shapes = self._shapes(patterns).persist()
+        number of patterns of each kind, gathered in one small job."""
+        shapes = self._shapes(patterns).persist(StorageLevel.MEMORY_AND_DISK)
         info = shapes.agg(
             F.collect_set(
                 F.when(F.col("kind").isin("exact", "verify"), F.length("anchor"))
             ).alias("lengths"),
-            F.count(F.when(F.col("kind") == "scan", 1)).alias("scans"),
+            *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in KINDS],
         ).first()
-        return shapes, sorted(x for x in info["lengths"] if x), int(info["scans"])
+        counts = {k: int(info[k]) for k in KINDS}
+        return shapes, sorted(x for x in info["lengths"] if x), counts
 
     def _shapes(self, patterns: DataFrame) -> DataFrame:
         """Distinct patterns with their folded form, anchor and kind."""
@@ -157,8 +161,6 @@ class CorpusIndex:
 
     def _scan(self, scan_patterns: DataFrame, count: int) -> DataFrame:
         """Letter-less patterns checked against every text, broadcast in bounded chunks."""
-        if count == 0:
-            return scan_patterns.select("pattern", F.lit(None).cast("bigint").alias("row_id")).limit(0)
         chunks = (count + BROADCAST_PATTERN_LIMIT - 1) // BROADCAST_PATTERN_LIMIT
         numbered = scan_patterns.withColumn(
             "chunk", F.pmod(F.xxhash64("pattern"), F.lit(chunks))
@@ -172,66 +174,82 @@ class CorpusIndex:
                     F.like(F.col("folded"), contains_pattern("folded_pattern")),
                 ).select("pattern", "row_id")
             )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return _union(parts)
 
     # -- public operators ----------------------------------------------------------------
 
+    def _empty(self) -> DataFrame:
+        return self.docs.select(F.lit("").alias("pattern"), "row_id").limit(0)
+
     def matches(self, patterns: DataFrame) -> DataFrame:
         """(pattern, row_id) for every article matching each distinct pattern.
 
         `patterns` has a string column `pattern`; null is treated as ''."""
-        shapes, lengths, scans = self._prepare(patterns)
-        anchored = shapes.filter(F.col("kind").isin("exact", "verify"))
-        anchor_runs = self.runs_containing(anchored.select("anchor").distinct(), lengths)
-        via_runs = (
-            anchored.join(anchor_runs, "anchor")
-            .join(self.doc_runs, "run")
-            .select("pattern", "folded_pattern", "kind", "row_id")
-            .distinct()
-        )
-        exact = via_runs.filter(F.col("kind") == "exact").select("pattern", "row_id")
-        verified = self._verify(via_runs.filter(F.col("kind") == "verify"))
-        scanned = self._scan(shapes.filter(F.col("kind") == "scan"), scans)
-        everything = self._all_pairs(shapes)
-        return exact.unionByName(verified).unionByName(scanned).unionByName(everything)
+        shapes, lengths, counts = self._prepare(patterns)
+        parts = []
+        if counts["exact"] or counts["verify"]:
+            anchored = shapes.filter(F.col("kind").isin("exact", "verify"))
+            anchor_runs = self.runs_containing(anchored.select("anchor").distinct(), lengths)
+            via_runs = (
+                anchored.join(anchor_runs, "anchor")
+                .join(self.doc_runs, "run")
+                .select("pattern", "folded_pattern", "kind", "row_id")
+                .distinct()
+            )
+            if counts["exact"]:
+                parts.append(via_runs.filter(F.col("kind") == "exact").select("pattern", "row_id"))
+            if counts["verify"]:
+                parts.append(self._verify(via_runs.filter(F.col("kind") == "verify")))
+        if counts["scan"]:
+            parts.append(self._scan(shapes.filter(F.col("kind") == "scan"), counts["scan"]))
+        if counts["all"]:
+            parts.append(self._all_pairs(shapes))
+        return _union(parts) if parts else self._empty()
 
     def _all_pairs(self, shapes: DataFrame) -> DataFrame:
         """Every article for the empty pattern, through an equi-join on the empty key."""
         empty = shapes.filter(F.col("kind") == "all").select("pattern")
-        return self.docs.select(F.lit("").alias("pattern"), "row_id").join(
-            F.broadcast(empty), "pattern"
-        )
+        ids = self.articles.select(F.col(self.id_col).alias("row_id"))
+        return ids.select(F.lit("").alias("pattern"), "row_id").join(F.broadcast(empty), "pattern")
 
     def top_k(self, patterns: DataFrame, k: int = 10) -> DataFrame:
         """(pattern, rank, row_id): the k newest matching articles per distinct pattern."""
-        shapes, lengths, scans = self._prepare(patterns)
-        exact = shapes.filter(F.col("kind") == "exact")
-        anchor_runs = self.runs_containing(
-            shapes.filter(F.col("kind").isin("exact", "verify")).select("anchor").distinct(),
-            lengths,
-        )
-        exact_runs = exact.join(anchor_runs, "anchor")
-        exact_hits = (
-            exact_runs.join(self.newest_per_run(k, exact_runs), "run")
-            .select("pattern", "row_id")
-            .distinct()
-        )
-        verify = shapes.filter(F.col("kind") == "verify")
-        verify_hits = self._verify(
-            verify.join(anchor_runs, "anchor")
-            .join(self.doc_runs, "run")
-            .select("pattern", "folded_pattern", "row_id")
-            .distinct()
-        )
-        scanned = self._scan(shapes.filter(F.col("kind") == "scan"), scans)
-        ranked = top_per_key(exact_hits.unionByName(verify_hits).unionByName(scanned), ["pattern"], k)
-        latest = newest(self.docs.select("row_id"), k).select(
-            F.lit("").alias("pattern"), "rank", "row_id"
-        ).join(F.broadcast(shapes.filter(F.col("kind") == "all").select("pattern")), "pattern")
-        return ranked.select("pattern", "rank", "row_id").unionByName(latest)
+        shapes, lengths, counts = self._prepare(patterns)
+        parts = []
+        if counts["exact"] or counts["verify"]:
+            anchor_runs = self.runs_containing(
+                shapes.filter(F.col("kind").isin("exact", "verify")).select("anchor").distinct(),
+                lengths,
+            )
+            if counts["exact"]:
+                exact_runs = shapes.filter(F.col("kind") == "exact").join(anchor_runs, "anchor")
+                parts.append(
+                    exact_runs.join(self.newest_per_run(k, exact_runs), "run")
+                    .select("pattern", "row_id")
+                    .distinct()
+                )
+            if counts["verify"]:
+                verify = shapes.filter(F.col("kind") == "verify")
+                parts.append(
+                    self._verify(
+                        verify.join(anchor_runs, "anchor")
+                        .join(self.doc_runs, "run")
+                        .select("pattern", "folded_pattern", "row_id")
+                        .distinct()
+                    )
+                )
+        if counts["scan"]:
+            parts.append(self._scan(shapes.filter(F.col("kind") == "scan"), counts["scan"]))
+        ranked = []
+        if parts:
+            ranked.append(top_per_key(_union(parts), ["pattern"], k).select("pattern", "rank", "row_id"))
+        if counts["all"]:
+            ids = self.articles.select(F.col(self.id_col).alias("row_id"))
+            latest = newest(ids, k).select(F.lit("").alias("pattern"), "rank", "row_id")
+            ranked.append(latest)
+        if not ranked:
+            return self._empty().select("pattern", F.lit(0).cast("bigint").alias("rank"), "row_id")
+        return _union(ranked)
 
     def totals(self, patterns: DataFrame) -> DataFrame:
         """(pattern, total, newest_row_id) for every distinct pattern, zero totals included."""
@@ -244,3 +262,10 @@ class CorpusIndex:
             F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
             "newest_row_id",
         )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

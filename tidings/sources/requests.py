@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.questions import question_tokens, rule_keyword
-from tidings.functions.replies import json_object, string_or_number
+from tidings.functions.questions import question_tokens
+from tidings.functions.replies import string_or_number, with_json_object
 from tidings.functions.text import unicode_trim
 from tidings.functions.urls import query_params
 
@@ -33,15 +33,15 @@ def parse_requests(log: DataFrame) -> DataFrame:
     /query: body_ok tells whether the payload is exactly one JSON object; query is its query
     value (a string, or a number's decimal text), untrimmed. /news and /search: params maps
     each decoded parameter name to its first value."""
-    body = json_object("payload")
     is_query = F.col("route") == QUERY_ROUTE
-    return distinct_requests(log).select(
+    parsed = with_json_object(distinct_requests(log), "payload", "_body")
+    return parsed.select(
         "request_id",
         "ts",
         "client_id",
         "route",
-        F.when(is_query, body.isNotNull()).alias("body_ok"),
-        F.when(is_query, string_or_number(body, "query")).alias("query"),
+        F.when(is_query, F.col("_body").isNotNull()).alias("body_ok"),
+        F.when(is_query, string_or_number(F.col("_body"), "query")).alias("query"),
         F.when(~is_query, query_params("payload")).alias("params"),
     )
 
@@ -50,23 +50,34 @@ def questions(log: DataFrame) -> DataFrame:
     """Every distinct /query request with its trimmed question or the service's error.
 
     Columns: request_id, ts, client_id, question (null when rejected), error."""
-    raw = string_or_number(json_object("payload"), "query")
-    trimmed = unicode_trim(raw)
-    valid = trimmed.isNotNull() & (trimmed != "")
-    return distinct_requests(log, QUERY_ROUTE).select(
+    return _questions(distinct_requests(log, QUERY_ROUTE))
+
+
+def questions_with_repeats(log: DataFrame) -> DataFrame:
+    """As `questions`, keeping logged repeats, for counts that repeats cannot change."""
+    return _questions(log.filter(F.col("route") == QUERY_ROUTE))
+
+
+def _questions(query_calls: DataFrame) -> DataFrame:
+    parsed = with_json_object(query_calls, "payload", "_body")
+    trimmed = parsed.withColumn(
+        "_q", unicode_trim(string_or_number(F.col("_body"), "query"))
+    )
+    valid = F.coalesce(F.col("_q") != "", F.lit(False))
+    return trimmed.select(
         "request_id",
         "ts",
         "client_id",
-        F.when(valid, trimmed).alias("question"),
-        F.when(~valid | valid.isNull(), F.lit(QUERY_REQUIRED)).alias("error"),
+        F.when(valid, F.col("_q")).alias("question"),
+        F.when(~valid, F.lit(QUERY_REQUIRED)).alias("error"),
     )
 
 
 def with_rule_keywords(qs: DataFrame) -> DataFrame:
     """Adds tokens and the rule keyword to the output of `questions` (null when rejected)."""
-    return qs.withColumn("tokens", question_tokens("question")).withColumn(
-        "keyword", rule_keyword("question")
-    )
+    with_tokens = qs.withColumn("tokens", question_tokens("question"))
+    last = F.try_element_at(F.col("tokens"), F.lit(-1))
+    return with_tokens.withColumn("keyword", F.rtrim(last, F.lit("s")))
 
 
 def valid_questions(log: DataFrame) -> DataFrame:
