@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, browse, corpus, ingest, questions, replies, traffic
+from tidings.plans import answers, browse, corpus, ingest, questions, replies, responses, traffic
+from tidings.streaming import answers as stream_answers
+from tidings.streaming import ingest as stream_ingest
+from tidings.streaming import traffic as stream_traffic
 
 JOBS = {
     "derive_titles": corpus.derive_titles,
@@ -56,6 +59,14 @@ JOBS = {
     "approx_top_keywords": traffic.approx_top_keywords,
     "approx_keyword_reach": traffic.approx_keyword_reach,
     "approx_keyword_totals": traffic.approx_keyword_totals,
+    "write_responses": responses.write_responses,
+    "answer_new_requests": responses.answer_new_requests,
+    "answer_stream": stream_answers.answer_stream,
+    "stream_unanswered": stream_answers.stream_unanswered,
+    "stream_browse_news": stream_answers.stream_browse_news,
+    "stream_search_pages": stream_answers.stream_search_pages,
+    "ingest_drop_stream": stream_ingest.ingest_drop_stream,
+    "request_minute_counts": stream_traffic.request_minute_counts,
 }
 
 

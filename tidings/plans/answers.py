@@ -25,14 +25,22 @@ def pattern_of(keyword_col: str = "keyword"):
     return F.coalesce(F.col(keyword_col), F.lit(""))
 
 
-def keyword_hits(articles: DataFrame, keyed: DataFrame, k: int = RESULTS_PER_QUESTION) -> DataFrame:
+def index_of(articles: DataFrame | CorpusIndex) -> CorpusIndex:
+    """Accept an article table or an index already built over one (reused across calls,
+    such as micro-batches of a stream)."""
+    return articles if isinstance(articles, CorpusIndex) else CorpusIndex(articles)
+
+
+def keyword_hits(
+    articles: DataFrame | CorpusIndex, keyed: DataFrame, k: int = RESULTS_PER_QUESTION
+) -> DataFrame:
     """pattern, rank, row_id: the k newest matches of every distinct pattern of `keyed`."""
     patterns = keyed.select(pattern_of().alias("pattern")).distinct()
-    return CorpusIndex(articles).top_k(patterns, k)
+    return index_of(articles).top_k(patterns, k)
 
 
 def answer(
-    all_questions: DataFrame, articles: DataFrame, k: int = RESULTS_PER_QUESTION
+    all_questions: DataFrame, articles: DataFrame | CorpusIndex, k: int = RESULTS_PER_QUESTION
 ) -> DataFrame:
     """request_id, query, keyword, error, result_ids for questions with a `keyword` column.
 
@@ -57,7 +65,7 @@ def answer(
     )
 
 
-def rule_answers(log: DataFrame, articles: DataFrame) -> DataFrame:
+def rule_answers(log: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame:
     return answer(rq.with_rule_keywords(rq.questions(log)), articles)
 
 
@@ -86,7 +94,7 @@ def latest_for_no_keyword(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def unanswered(valid: DataFrame, articles: DataFrame) -> DataFrame:
+def unanswered(valid: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame:
     """Accepted questions whose non-empty keyword matches no article."""
     keyed = valid.filter(F.col("keyword") != "")
     found = keyword_hits(articles, keyed, 1).select(F.col("pattern").alias("keyword"))

@@ -45,19 +45,21 @@ def checked_drops(drops: DataFrame) -> DataFrame:
 
 
 def typed_records(checked: DataFrame) -> DataFrame:
-    """drop_id, path, record_no, category, text, views for every record of valid drops."""
+    """drop_id, path, arrived, record_no, category, text, views for every record of valid
+    drops."""
     def column(name: str) -> Column:
         pos = F.array_position(F.col("header"), name)
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
         return csv.null_tokens_to_null(value)
 
     exploded = checked.filter("valid").select(
-        "drop_id", "path", "header", F.posexplode("data").alias("pos", "record")
+        "drop_id", "path", "arrived", "header", F.posexplode("data").alias("pos", "record")
     )
     with_fields = exploded.withColumn("fields", csv.fields(F.col("record")))
     return with_fields.select(
         "drop_id",
         "path",
+        "arrived",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         column("category").alias("category"),
         column("text").alias("text"),
@@ -65,8 +67,8 @@ def typed_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(recs: DataFrame, file_order: list[str]) -> DataFrame:
-    """Adds row_id 1..N ordered by `file_order` columns, then record_no."""
+def number_rows(recs: DataFrame, file_order: list[str], start: int = 0) -> DataFrame:
+    """Adds row_id start+1 .. start+N ordered by `file_order` columns, then record_no."""
     per_file = recs.groupBy(*file_order).agg(F.count("*").alias("n"))
     # One row per file: the running sum runs over the file list, not over the records.
     offsets = per_file.select(
@@ -75,7 +77,7 @@ def number_rows(recs: DataFrame, file_order: list[str]) -> DataFrame:
         .alias("offset"),
     )
     return recs.join(offsets, file_order).withColumn(
-        "row_id", (F.coalesce("offset", F.lit(0)) + F.col("record_no")).cast("bigint")
+        "row_id", (F.lit(start) + F.coalesce("offset", F.lit(0)) + F.col("record_no")).cast("bigint")
     )
 
 
