@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, browse, corpus, ingest, questions, replies, responses, traffic
+from tidings.plans import answers, browse, corpus, ingest, learn, questions, replies, responses, traffic
 from tidings.streaming import answers as stream_answers
 from tidings.streaming import ingest as stream_ingest
 from tidings.streaming import traffic as stream_traffic
@@ -67,6 +67,8 @@ JOBS = {
     "stream_search_pages": stream_answers.stream_search_pages,
     "ingest_drop_stream": stream_ingest.ingest_drop_stream,
     "request_minute_counts": stream_traffic.request_minute_counts,
+    "impute_category": learn.impute_category,
+    "learn_question_category": learn.learn_question_category,
 }
 
 
