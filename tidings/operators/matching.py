@@ -40,6 +40,9 @@ from tidings.operators.ranking import newest, top_per_key
 # Kinds of pattern: empty (every article), letters and digits only, other anchored, letter-less.
 KINDS = ("all", "exact", "verify", "scan")
 
+# Most candidate patterns checked against one article text in one row.
+VERIFY_BUCKET = 1_000
+
 # Largest number of distinct letter-less keywords broadcast in one nested-loop join.
 BROADCAST_PATTERN_LIMIT = 10_000
 
@@ -151,13 +154,28 @@ class CorpusIndex:
             )
         )
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """Keep (pattern, folded_pattern, row_id) pairs whose folded text matches."""
-        return (
-            candidates.join(self.docs, "row_id")
-            .filter(F.like(F.col("folded"), contains_pattern("folded_pattern")))
-            .select("pattern", "row_id")
+    def _verify(self, candidates: DataFrame, count: int) -> DataFrame:
+        """Keep (pattern, row_id) candidate pairs whose folded text matches.
+
+        Candidates are grouped per article into hash buckets of at most
+        VERIFY_BUCKET patterns, so each text travels once per bucket rather than once per
+        candidate pattern. Patterns without wildcards are checked with `contains`, the rest
+        with LIKE."""
+        buckets = max(1, -(-count // VERIFY_BUCKET))
+        per_doc = candidates.groupBy(
+            "row_id", F.pmod(F.xxhash64("pattern"), F.lit(buckets)).alias("bucket")
+        ).agg(F.collect_list(F.struct("pattern", "folded_pattern")).alias("pats"))
+
+        def matches(p: Column) -> Column:
+            fp = p["folded_pattern"]
+            return F.when(
+                fp.rlike("[%_]"), F.like(F.col("folded"), contains_pattern(fp))
+            ).otherwise(F.contains(F.col("folded"), fp))
+
+        checked = per_doc.join(self.docs, "row_id").select(
+            "row_id", F.explode(F.filter("pats", matches)).alias("p")
         )
+        return checked.select(F.col("p.pattern").alias("pattern"), "row_id")
 
     def _scan(self, scan_patterns: DataFrame, count: int) -> DataFrame:
         """Letter-less patterns checked against every text, broadcast in bounded chunks."""
@@ -199,7 +217,9 @@ class CorpusIndex:
             if counts["exact"]:
                 parts.append(via_runs.filter(F.col("kind") == "exact").select("pattern", "row_id"))
             if counts["verify"]:
-                parts.append(self._verify(via_runs.filter(F.col("kind") == "verify")))
+                parts.append(
+                    self._verify(via_runs.filter(F.col("kind") == "verify"), counts["verify"])
+                )
         if counts["scan"]:
             parts.append(self._scan(shapes.filter(F.col("kind") == "scan"), counts["scan"]))
         if counts["all"]:
@@ -235,7 +255,8 @@ class CorpusIndex:
                         verify.join(anchor_runs, "anchor")
                         .join(self.doc_runs, "run")
                         .select("pattern", "folded_pattern", "row_id")
-                        .distinct()
+                        .distinct(),
+                        counts["verify"],
                     )
                 )
         if counts["scan"]:
