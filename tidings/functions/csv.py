@@ -13,8 +13,9 @@ from tidings.functions.text import col_of
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 # One record with its line end: fields separated by commas, then CRLF, LF or the end.
 RECORD = _FIELD + r"(?:," + _FIELD + r")*+(?:\r?\n|\z)"
-# Each field of one record, captured in group 1.
-FIELD_IN_RECORD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+# Each field of one record after a comma is put in front of the record, captured in group 1.
+# Every match starts with its comma, so no match is empty and no separator is skipped.
+FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 # Whole-field values the loader reads as null, quoted or not: the default null markers of
 # the pandas CSV reader, plus the empty string.
@@ -58,7 +59,8 @@ def unquote(field: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_IN_RECORD), 1), unquote)
+    prefixed = F.concat(F.lit(","), record)
+    return F.transform(F.regexp_extract_all(prefixed, F.lit(FIELD_AFTER_COMMA), 1), unquote)
 
 
 def null_tokens_to_null(value: Column) -> Column:
