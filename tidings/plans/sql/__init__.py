@@ -46,6 +46,33 @@ q_kw AS (SELECT *, rtrim(tokens[-1], 's') AS keyword FROM q_tok),
 valid AS (SELECT * FROM q_kw WHERE error IS NULL)
 """
 
+# Distinct keyword-task replies, cleaned, with the parsed keyword and a parse flag.
+KEYWORD_REPLIES = """
+kr_raw AS (
+  SELECT reply_id, any_value(request_id) AS request_id, any_value(reply) AS reply
+  FROM model_replies WHERE task = 'keyword' GROUP BY reply_id
+),
+kr_trim AS (SELECT *, trim(reply, {spaces}) AS t FROM kr_raw),
+kr_clean AS (
+  SELECT reply_id, request_id, reply,
+         trim(regexp_replace(t, '^```(?:json)?\\n((?s:.*?))\\n```$', '\\1'), {spaces}) AS cleaned
+  FROM kr_trim
+),
+kr AS (
+  SELECT reply_id, request_id, cleaned,
+         coalesce(try(json_type(cleaned)) = 'OBJECT', false) AS ok
+  FROM kr_clean
+),
+kr_parsed AS (
+  SELECT reply_id, request_id, cleaned, NOT ok AS parse_error,
+         CASE WHEN ok AND try(json_type(cleaned, '$.keyword')) IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN json_extract_string(cleaned, '$.keyword') END AS keyword,
+         CASE WHEN ok AND try(json_type(cleaned, '$.category')) = 'VARCHAR'
+              THEN json_extract_string(cleaned, '$.category') END AS category
+  FROM kr
+)
+"""
+
 # Articles with folded text.
 FOLDED = """
 folded_articles AS (
@@ -59,6 +86,7 @@ def fragments() -> dict[str, str]:
     questions = QUESTIONS.format(**base)
     folded = FOLDED.format(fold_text=FOLD.format(x="text"))
     return {
+        "keyword_replies": KEYWORD_REPLIES.format(**base),
         "spaces": SPACES,
         "questions": questions,
         "folded_articles": folded,
