@@ -290,3 +290,31 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+_INDEXES: dict[tuple, CorpusIndex] = {}
+
+
+def _table_version(spark, path: str) -> tuple:
+    """(file, size, modification time) of every file under `path`."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def table_index(spark, path: str, articles: DataFrame) -> CorpusIndex:
+    """One index per stored article table and version in this session: jobs that search the
+    same table reuse its tokenised runs instead of cutting the texts again."""
+    key = (path, _table_version(spark, path))
+    index = _INDEXES.get(key)
+    if index is None:
+        for old in [k for k in _INDEXES if k[0] == path]:
+            _INDEXES.pop(old).doc_runs.unpersist()
+        index = _INDEXES[key] = CorpusIndex(articles)
+    return index

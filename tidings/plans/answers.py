@@ -14,7 +14,7 @@ from tidings.functions.text import label_of, preview_of, title_of
 from tidings.operators.matching import CorpusIndex
 from tidings.operators.ranking import ranked_ids
 from tidings.sources import requests as rq
-from tidings.sources.tables import articles as read_articles
+from tidings.sources.tables import article_index
 from tidings.sources.tables import request_log
 
 RESULTS_PER_QUESTION = 10
@@ -71,14 +71,14 @@ def rule_answers(log: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame
 
 def nl_search(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged /query request with the rule keyword and the ten newest matches."""
-    return rule_answers(request_log(spark, root), read_articles(spark, root))
+    return rule_answers(request_log(spark, root), article_index(spark, root))
 
 
 def batch_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest matches of every distinct non-empty rule keyword asked."""
     valid = rq.valid_questions(request_log(spark, root))
     keyed = valid.filter(F.col("keyword") != "")
-    hits = keyword_hits(read_articles(spark, root), keyed)
+    hits = keyword_hits(article_index(spark, root), keyed)
     return hits.select(F.col("pattern").alias("keyword"), "rank", "row_id")
 
 
@@ -86,7 +86,7 @@ def latest_for_no_keyword(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest articles for every accepted question without a rule keyword."""
     valid = rq.valid_questions(request_log(spark, root))
     keyless = valid.filter(F.coalesce(F.col("keyword"), F.lit("")) == "")
-    hits = keyword_hits(read_articles(spark, root), keyless)
+    hits = keyword_hits(article_index(spark, root), keyless)
     return (
         keyless.select("request_id", F.lit("").alias("pattern"))
         .join(hits, "pattern")
@@ -105,10 +105,10 @@ def unanswered(valid: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame
 
 def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
     """Accepted questions whose keyword found nothing, with the empty-result message."""
-    return unanswered(rq.valid_questions(request_log(spark, root)), read_articles(spark, root))
+    return unanswered(rq.valid_questions(request_log(spark, root)), article_index(spark, root))
 
 
-def question_results(valid: DataFrame, articles: DataFrame) -> DataFrame:
+def question_results(valid: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame:
     """request_id, rank, row_id for every accepted question's results."""
     hits = keyword_hits(articles, valid)
     return (
@@ -120,9 +120,9 @@ def question_results(valid: DataFrame, articles: DataFrame) -> DataFrame:
 
 def result_previews(spark: SparkSession, root: str) -> DataFrame:
     """The display line of every result of every question: category tag and preview."""
-    arts = read_articles(spark, root)
-    results = question_results(rq.valid_questions(request_log(spark, root)), arts)
-    shown = results.join(arts.select("row_id", "category", "text"), "row_id")
+    index = article_index(spark, root)
+    results = question_results(rq.valid_questions(request_log(spark, root)), index)
+    shown = results.join(index.articles.select("row_id", "category", "text"), "row_id")
     preview = preview_of("text")
     return shown.select(
         "request_id",
@@ -137,7 +137,7 @@ def keyword_match_totals(spark: SparkSession, root: str) -> DataFrame:
     """All matches of every distinct non-empty rule keyword, with the newest matching id."""
     valid = rq.valid_questions(request_log(spark, root)).filter(F.col("keyword") != "")
     patterns = valid.select(F.col("keyword").alias("pattern")).distinct()
-    totals = CorpusIndex(read_articles(spark, root)).totals(patterns)
+    totals = article_index(spark, root).totals(patterns)
     return totals.select(F.col("pattern").alias("keyword"), "total", "newest_row_id")
 
 
@@ -145,7 +145,7 @@ def request_totals(spark: SparkSession, root: str) -> DataFrame:
     """For every accepted question: its keyword's total matches and how many are shown."""
     valid = rq.valid_questions(request_log(spark, root))
     patterns = valid.select(pattern_of().alias("pattern")).distinct()
-    totals = CorpusIndex(read_articles(spark, root)).totals(patterns)
+    totals = article_index(spark, root).totals(patterns)
     return (
         valid.withColumn("pattern", pattern_of())
         .join(totals, "pattern")
@@ -158,11 +158,10 @@ def request_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nest(valid: DataFrame, articles: DataFrame) -> DataFrame:
+def nest(valid: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame:
     """request_id, results: each question's results as one ordered list of structs."""
-    hits = keyword_hits(articles, valid).join(
-        articles.select("row_id", "category"), "row_id"
-    )
+    index = index_of(articles)
+    hits = keyword_hits(index, valid).join(index.articles.select("row_id", "category"), "row_id")
     lists = hits.groupBy("pattern").agg(
         F.array_sort(F.collect_list(F.struct("rank", "row_id", "category"))).alias("results")
     )
@@ -176,19 +175,21 @@ def nest(valid: DataFrame, articles: DataFrame) -> DataFrame:
 
 def nest_results(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted question's results gathered into one ordered list, empty when none."""
-    return nest(rq.valid_questions(request_log(spark, root)), read_articles(spark, root))
+    return nest(rq.valid_questions(request_log(spark, root)), article_index(spark, root))
 
 
-def responses(all_questions: DataFrame, articles: DataFrame) -> DataFrame:
+def responses(all_questions: DataFrame, articles: DataFrame | CorpusIndex) -> DataFrame:
     """request_id, response: the service's JSON answer for every /query request.
 
     Valid: {"query", "parsed": {"keyword"}, "results": [...]} with null fields kept;
     rejected: {"error": "query field required"}."""
+    all_questions = all_questions.persist(StorageLevel.MEMORY_AND_DISK)
     valid = all_questions.filter(F.col("error").isNull())
-    shown = articles.select(
+    index = index_of(articles)
+    shown = index.articles.select(
         "row_id", "category", "text", title_of("text").alias("title"), "views"
     )
-    hits = keyword_hits(articles, valid).join(shown, "row_id")
+    hits = keyword_hits(index, valid).join(shown, "row_id")
     lists = hits.groupBy("pattern").agg(
         F.array_sort(
             F.collect_list(

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.matching import CorpusIndex
 from tidings.operators.repeats import tag_repeats
 from tidings.operators.sketches import distinct_estimate, heavy_hitters, match_count_estimate
 from tidings.sources import requests as rq
-from tidings.sources.tables import articles as read_articles
+from tidings.sources.tables import article_index
 from tidings.sources.tables import request_log
 
 REUSE_SECONDS = 30
@@ -64,5 +63,5 @@ def approx_keyword_totals(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of matching articles for every distinct asked keyword."""
     valid = _asked(rq.valid_questions(request_log(spark, root)))
     patterns = valid.select(F.col("keyword").alias("pattern")).distinct()
-    est = match_count_estimate(CorpusIndex(read_articles(spark, root)), patterns)
+    est = match_count_estimate(article_index(spark, root), patterns)
     return est.select(F.col("pattern").alias("keyword"), "est_total")

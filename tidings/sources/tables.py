@@ -31,6 +31,13 @@ def articles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "articles")
 
 
+def article_index(spark: SparkSession, root: str):
+    """The corpus index of the stored article table, shared by jobs in this session."""
+    from tidings.operators.matching import table_index
+
+    return table_index(spark, table_path(root, "articles"), articles(spark, root))
+
+
 def request_log(spark: SparkSession, root: str) -> DataFrame:
     """The raw request log, logged repeats included."""
     return read_table(spark, root, "requests")
