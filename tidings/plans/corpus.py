@@ -104,10 +104,14 @@ def page_totals(
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Texts stored in two or more articles, compared exactly, with their row ids.
 
-    Grouping is by a 64-bit hash of the text plus the text itself, so the shuffle key is
-    small while equality stays exact; each group's id list is the size of its copies."""
+    A first pass counts 64-bit hashes of the texts, moving only (hash, row_id) pairs; full
+    texts are shuffled only for hashes seen twice or more, and grouped by hash and text so
+    that equality stays exact. Each group's id list is the size of its copies."""
     arts = read_articles(spark, root).filter(F.col("text").isNotNull() & (F.col("text") != ""))
-    grouped = arts.groupBy(F.xxhash64("text").alias("h"), "text").agg(
+    hashed = arts.select("row_id", "text", F.xxhash64("text").alias("h"))
+    repeated = hashed.groupBy("h").agg(F.count("*").alias("n")).filter(F.col("n") >= 2)
+    candidates = hashed.join(repeated.select("h"), "h", "left_semi")
+    grouped = candidates.groupBy("h", "text").agg(
         F.count("*").alias("copies"),
         F.min("row_id").alias("first_row_id"),
         F.sort_array(F.collect_list("row_id")).alias("row_ids"),

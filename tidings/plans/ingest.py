@@ -26,7 +26,9 @@ def checked_drops(drops: DataFrame) -> DataFrame:
     """drop_id, path, arrived, header, records (data records as field arrays), valid, reason,
     repeat for every delivery."""
     first = Window.partitionBy("path").orderBy("arrived", "drop_id")
-    recs = csv.records("body")
+    # The records are cut once per body and referred to by name below.
+    drops = drops.withColumn("_records", csv.records("body"))
+    recs = F.col("_records")
     header = csv.fields(F.try_element_at(recs, F.lit(1)))
     valid = F.coalesce(
         F.array_contains(header, REQUIRED[0]) & F.array_contains(header, REQUIRED[1]),
