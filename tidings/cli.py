@@ -69,6 +69,7 @@ JOBS = {
     "request_minute_counts": stream_traffic.request_minute_counts,
     "impute_category": learn.impute_category,
     "learn_question_category": learn.learn_question_category,
+    "semantic_search": learn.semantic_search,
 }
 
 
