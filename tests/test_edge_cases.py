@@ -130,3 +130,15 @@ def test_repeat_tags(spark):
     df = spark.createDataFrame(rows, "request_id BIGINT, ts TIMESTAMP, keyword STRING")
     got = {r.request_id: r.fresh for r in reuse_tags(df).collect()}
     assert [got[i + 1] for i in range(len(REPEATS))] == [f for _, _, f in REPEATS]
+
+
+def test_letterless_keywords_in_several_broadcast_chunks(spark, articles, monkeypatch):
+    from tidings.operators import matching
+
+    monkeypatch.setattr(matching, "BROADCAST_PATTERN_LIMIT", 2)
+    keywords = ["%", "%%", "_", " ", "\\", "--", '"']
+    patterns = spark.createDataFrame([(k,) for k in keywords], "pattern STRING")
+    got = matching.CorpusIndex(articles).matches(patterns).collect()
+    for k in keywords:
+        want = sorted(r.row_id for r in search(articles, keyword=k, limit=100).collect())
+        assert sorted(r.row_id for r in got if r.pattern == k) == want, k

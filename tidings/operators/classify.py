@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import unicode_trim
 
-NUM_FEATURES = 1 << 18
+# Hashed term features; the model holds labels x features weights and is shipped to every
+# task that scores, so this stays modest.
+NUM_FEATURES = 1 << 16
 
 
 def category_label(category: str = "category"):

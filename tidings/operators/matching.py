@@ -30,8 +30,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import WORD_RUN, contains_pattern, fold_ascii, keyword_match
@@ -180,8 +179,11 @@ class CorpusIndex:
     def _scan(self, scan_patterns: DataFrame, count: int) -> DataFrame:
         """Letter-less patterns checked against every text, broadcast in bounded chunks."""
         chunks = (count + BROADCAST_PATTERN_LIMIT - 1) // BROADCAST_PATTERN_LIMIT
+        # Numbered in one task (the table holds `count` short patterns), so every chunk holds
+        # at most BROADCAST_PATTERN_LIMIT of them.
+        position = F.row_number().over(Window.orderBy("pattern")) - 1
         numbered = scan_patterns.withColumn(
-            "chunk", F.pmod(F.xxhash64("pattern"), F.lit(chunks))
+            "chunk", F.floor(position / F.lit(BROADCAST_PATTERN_LIMIT)).cast("int")
         )
         parts = []
         for c in range(chunks):
