@@ -21,9 +21,9 @@ keywords x corpus bytes, so they go through a vocabulary index instead:
   when their count is below a bound and checked with LIKE against every text, else they are
   processed in broadcast chunks of that bound.
 
-For top-k lists the index keeps only the k newest articles per run: an article among a
-keyword's k newest is among the k newest of every run that holds the keyword, so the answer
-stays exact while the join carries at most k articles per run."""
+For top-k lists the index keeps only the k newest articles per run, computed once per index
+and k: an article among a keyword's k newest is among the k newest of every run that holds
+the keyword, so the answer stays exact while the join carries at most k articles per run."""
 
 from __future__ import annotations
 
@@ -78,6 +78,7 @@ class CorpusIndex:
             # first. Large corpora already scan in many splits and skip this shuffle.
             texts = texts.repartition(parallelism)
         self.docs = texts.select("row_id", fold_ascii("text").alias("folded"))
+        self._postings: dict[int, DataFrame] = {}
 
     @cached_property
     def doc_runs(self) -> DataFrame:
@@ -87,13 +88,21 @@ class CorpusIndex:
         # Read twice (vocabulary and postings); kept so the texts are tokenised once.
         return doc_runs if self.articles.isStreaming else doc_runs.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def newest_per_run(self, k: int, runs: DataFrame | None = None) -> DataFrame:
-        """(run, row_id) for the k newest articles holding each run, optionally only for the
-        runs listed in `runs` (a semi-join that shrinks the ranking input first)."""
-        postings = self.doc_runs
-        if runs is not None:
-            postings = postings.join(runs.select("run").distinct(), "run", "left_semi")
-        return top_per_key(postings, ["run"], k).select("run", "row_id")
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """The distinct runs of the corpus, kept for reuse by every search of this index."""
+        vocab = self.doc_runs.select("run").distinct()
+        return vocab if self.articles.isStreaming else vocab.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def newest_per_run(self, k: int) -> DataFrame:
+        """(run, row_id) for the k newest articles holding each run, computed once per k and
+        kept: at most k rows per run, reused by every top-k search of this index."""
+        if k not in self._postings:
+            postings = top_per_key(self.doc_runs, ["run"], k).select("run", "row_id")
+            if not self.articles.isStreaming:
+                postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
+            self._postings[k] = postings
+        return self._postings[k]
 
     def runs_containing(self, anchors: DataFrame, lengths: list[int]) -> DataFrame:
         """(anchor, run) for every distinct run that contains an anchor as a substring.
@@ -102,7 +111,7 @@ class CorpusIndex:
         work is the vocabulary size times the number of distinct anchor lengths."""
         if not lengths:
             return anchors.select("anchor", F.lit(None).cast("string").alias("run")).limit(0)
-        vocab = self.doc_runs.select("run").distinct()
+        vocab = self.vocabulary
         m = F.explode(F.array(*[F.lit(x) for x in lengths])).alias("m")
         subs = (
             vocab.select("run", m)
@@ -119,6 +128,11 @@ class CorpusIndex:
         )
         return subs.join(anchors, "anchor").select("anchor", "run").distinct()
 
+    def release(self) -> None:
+        """Drop the kept intermediate tables of this index."""
+        for df in [self.doc_runs, self.vocabulary, *self._postings.values()]:
+            df.unpersist()
+
     # -- pattern preparation -------------------------------------------------------------
 
     def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], dict[str, int]]:
@@ -246,7 +260,7 @@ class CorpusIndex:
             if counts["exact"]:
                 exact_runs = shapes.filter(F.col("kind") == "exact").join(anchor_runs, "anchor")
                 parts.append(
-                    exact_runs.join(self.newest_per_run(k, exact_runs), "run")
+                    exact_runs.join(self.newest_per_run(k), "run")
                     .select("pattern", "row_id")
                     .distinct()
                 )
@@ -317,6 +331,6 @@ def table_index(spark, path: str, articles: DataFrame) -> CorpusIndex:
     index = _INDEXES.get(key)
     if index is None:
         for old in [k for k in _INDEXES if k[0] == path]:
-            _INDEXES.pop(old).doc_runs.unpersist()
+            _INDEXES.pop(old).release()
         index = _INDEXES[key] = CorpusIndex(articles)
     return index
