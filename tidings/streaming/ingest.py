@@ -28,6 +28,7 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | Non
 def drop_loader(spark: SparkSession, out: str):
     """foreachBatch function appending a batch of deliveries to the tables under `out`."""
     articles, paths, rejected = f"{out}/articles", f"{out}/paths", f"{out}/rejected"
+    progress = f"{out}/progress"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = checked_drops(batch).filter(~F.col("repeat"))
@@ -35,13 +36,19 @@ def drop_loader(spark: SparkSession, out: str):
         if seen is not None:
             checked = checked.join(seen.select("path"), "path", "left_anti")
         checked = checked.persist()
-        stored = _earlier(spark, articles, batch_id)
+        # One row per earlier batch holds its last row id, so the next number is found
+        # without reading the article table.
+        done = _earlier(spark, progress, batch_id)
         start = 0
-        if stored is not None:
-            start = stored.agg(F.max("row_id")).first()[0] or 0
+        if done is not None:
+            start = done.agg(F.max("last_row_id")).first()[0] or 0
         recs = number_rows(typed_records(checked), ["arrived", "drop_id"], start)
         rows = recs.select("row_id", "category", "text", title_of("text").alias("title"), "views")
         rows.write.mode("overwrite").parquet(f"{articles}/batch_id={batch_id}")
+        last = spark.read.parquet(f"{articles}/batch_id={batch_id}").agg(F.max("row_id")).first()[0]
+        spark.createDataFrame([(last if last is not None else start,)], "last_row_id BIGINT").write.mode(
+            "overwrite"
+        ).parquet(f"{progress}/batch_id={batch_id}")
         checked.select("path", "drop_id", "valid").write.mode("overwrite").parquet(
             f"{paths}/batch_id={batch_id}"
         )
