@@ -142,3 +142,30 @@ def test_letterless_keywords_in_several_broadcast_chunks(spark, articles, monkey
     for k in keywords:
         want = sorted(r.row_id for r in search(articles, keyword=k, limit=100).collect())
         assert sorted(r.row_id for r in got if r.pattern == k) == want, k
+
+
+@pytest.mark.parametrize("chunk_seconds", [31, 45, 120, 900])
+def test_repeat_tags_across_chunks_equal_sequential_rule(spark, chunk_seconds):
+    import random
+
+    import brute
+    from tidings.operators.repeats import tag_repeats
+
+    rng = random.Random(chunk_seconds)
+    rows, rid = [], 0
+    for key in range(12):
+        t = rng.randint(0, 10_000_000)
+        density = rng.choice([200_000, 2_000_000, 15_000_000, 40_000_000])
+        for _ in range(rng.randint(1, 400)):
+            t += rng.randint(0, density)
+            rid += 1
+            rows.append((rid, t, f"k{key}"))
+    rows.append((rid + 1, rows[-1][1], rows[-1][2]))  # a tie in time within one key
+    df = spark.createDataFrame(
+        [(r, T0 + dt.timedelta(microseconds=t), k) for r, t, k in rows],
+        "request_id BIGINT, ts TIMESTAMP, key STRING",
+    )
+    tagged = tag_repeats(df, "key", "ts", 30, chunk_seconds, hot_threshold=50)
+    got = {r.request_id: r.fresh for r in tagged.collect()}
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert got == brute.repeat_tags([(r, base + t, k) for r, t, k in rows])
