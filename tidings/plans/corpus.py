@@ -104,20 +104,32 @@ def page_totals(
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Texts stored in two or more articles, compared exactly, with their row ids.
 
-    A first pass counts 64-bit hashes of the texts, moving only (hash, row_id) pairs; full
-    texts are shuffled only for hashes seen twice or more, and grouped by hash and text so
-    that equality stays exact. Each group's id list is the size of its copies."""
+    Only 64-bit hashes of the texts are counted first. Each text whose hash is seen twice or
+    more is compared with its hash group's representative (the lowest row id) through a join
+    on the hash, where adaptive execution can split a hot group; equal texts are then grouped
+    by hash alone, so even a text copied into a third of the corpus never sends its copies'
+    texts to one task. Texts that only share a hash are grouped by the text itself."""
     arts = read_articles(spark, root).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     hashed = arts.select("row_id", "text", F.xxhash64("text").alias("h"))
-    repeated = hashed.groupBy("h").agg(F.count("*").alias("n")).filter(F.col("n") >= 2)
-    candidates = hashed.join(repeated.select("h"), "h", "left_semi")
-    grouped = candidates.groupBy("h", "text").agg(
-        F.count("*").alias("copies"),
+    groups = hashed.groupBy("h").agg(
+        F.count("*").alias("n"), F.min("row_id").alias("rep_id")
+    ).filter(F.col("n") >= 2)
+    candidates = hashed.join(groups.select("h", "rep_id"), "h")
+    reps = candidates.filter(F.col("row_id") == F.col("rep_id")).select(
+        "h", F.col("text").alias("rep_text")
+    )
+    checked = candidates.join(reps, "h").withColumn("same", F.col("text") == F.col("rep_text"))
+    stats = [
+        F.count("*").cast("bigint").alias("copies"),
         F.min("row_id").alias("first_row_id"),
         F.sort_array(F.collect_list("row_id")).alias("row_ids"),
-    )
-    return grouped.filter(F.col("copies") >= 2).select(
-        "first_row_id", F.col("copies").cast("bigint"), "row_ids"
+    ]
+    equal = checked.filter("same").groupBy("h").agg(*stats)
+    colliding = checked.filter(~F.col("same")).groupBy("h", "text").agg(*stats)
+    cols = ["first_row_id", "copies", "row_ids"]
+    return (
+        equal.filter(F.col("copies") >= 2).select(*cols)
+        .unionByName(colliding.filter(F.col("copies") >= 2).select(*cols))
     )
 
 
