@@ -169,3 +169,17 @@ def test_repeat_tags_across_chunks_equal_sequential_rule(spark, chunk_seconds):
     got = {r.request_id: r.fresh for r in tagged.collect()}
     base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     assert got == brute.repeat_tags([(r, base + t, k) for r, t, k in rows])
+
+
+def test_saved_index_answers_like_a_fresh_one(spark, articles):
+    import tempfile
+
+    from tidings.operators.matching import CorpusIndex
+
+    path = tempfile.mkdtemp(prefix="tidings-test-") + "/index"
+    CorpusIndex(articles).save(path)
+    loaded = CorpusIndex.load(articles, path)
+    patterns = spark.createDataFrame([("apple",), ("phone",), ("c_t",), ("",)], "pattern STRING")
+    fresh = CorpusIndex(articles)
+    assert sorted(loaded.top_k(patterns, 10).collect()) == sorted(fresh.top_k(patterns, 10).collect())
+    assert sorted(loaded.matches(patterns).collect()) == sorted(fresh.matches(patterns).collect())

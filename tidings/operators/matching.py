@@ -128,6 +128,25 @@ class CorpusIndex:
         )
         return subs.join(anchors, "anchor").select("anchor", "run").distinct()
 
+    def save(self, path: str, k: int = 10) -> None:
+        """Write the index (article runs and the k newest articles per run) under `path`, so
+        later jobs and streams load it instead of cutting the texts again. At large scale this
+        replaces keeping the tables in executor storage."""
+        self.doc_runs.write.mode("errorifexists").parquet(f"{path}/doc_runs")
+        self.newest_per_run(k).write.mode("errorifexists").parquet(f"{path}/newest_{k}")
+
+    @classmethod
+    def load(
+        cls, articles: DataFrame, path: str, k: int = 10, id_col: str = "row_id", text_col: str = "text"
+    ) -> CorpusIndex:
+        """An index over `articles` whose runs and newest-per-run lists are read from a folder
+        written by `save` for the same articles."""
+        spark = articles.sparkSession
+        index = cls(articles, id_col, text_col)
+        index.__dict__["doc_runs"] = spark.read.parquet(f"{path}/doc_runs")
+        index._postings[k] = spark.read.parquet(f"{path}/newest_{k}")
+        return index
+
     def release(self) -> None:
         """Drop the kept intermediate tables of this index."""
         for df in [self.doc_runs, self.vocabulary, *self._postings.values()]:

@@ -19,6 +19,11 @@ def build_session(master: str | None = None, app_name: str = "tidings") -> Spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Split scans and shuffle partitions near 128 MB; skewed join partitions above
+        # 256 MB are split by adaptive execution.
+        .config("spark.sql.files.maxPartitionBytes", str(128 << 20))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", str(256 << 20))
     )
     if master:
         builder = builder.master(master)
