@@ -31,15 +31,16 @@ def build_session(master: str | None = None, app_name: str = "tidings") -> Spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir). When the session has
-    none, as in a local run, a fresh local folder is created and registered."""
+    """The cluster's shared checkpoint folder (spark.checkpoint.dir), or the checkpoint folder
+    already registered on the context. When there is neither, as in a local run, a fresh
+    local folder is created and registered."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="tidings-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.sparkContext.getCheckpointDir() or configured
     return configured.rstrip("/")
 
 
