@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import WORD_RUN, contains_pattern, fold_ascii, keyword_match
+from tidings.operators.keep import keep
 from tidings.operators.ranking import newest, top_per_key
 
 # Kinds of pattern: empty (every article), letters and digits only, other anchored, letter-less.
@@ -157,7 +158,7 @@ class CorpusIndex:
     def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], dict[str, int]]:
         """Distinct pattern shapes (kept for reuse), the anchor lengths present and the
         number of patterns of each kind, gathered in one small job."""
-        shapes = self._shapes(patterns).persist(StorageLevel.MEMORY_AND_DISK)
+        shapes = keep(self._shapes(patterns))
         info = shapes.agg(
             F.collect_set(
                 F.when(F.col("kind").isin("exact", "verify"), F.length("anchor"))

@@ -6,7 +6,6 @@ newest articles overall, so every question is answered by one equi-join on its p
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from tidings.operators.ranking import ranked_ids
 from tidings.sources import requests as rq
 from tidings.sources.tables import article_index
 from tidings.sources.tables import request_log
+from tidings.operators.keep import keep
 
 RESULTS_PER_QUESTION = 10
 NO_NEWS = "No news found"
@@ -46,7 +46,7 @@ def answer(
 
     Rejected questions keep their error and null outputs; accepted ones get the ids of their
     keyword's k newest matches, an empty list when nothing matches."""
-    all_questions = all_questions.persist(StorageLevel.MEMORY_AND_DISK)
+    all_questions = keep(all_questions)
     valid = all_questions.filter(F.col("error").isNull())
     ids = ranked_ids(keyword_hits(articles, valid, k), ["pattern"])
     return (
@@ -183,7 +183,7 @@ def responses(all_questions: DataFrame, articles: DataFrame | CorpusIndex) -> Da
 
     Valid: {"query", "parsed": {"keyword"}, "results": [...]} with null fields kept;
     rejected: {"error": "query field required"}."""
-    all_questions = all_questions.persist(StorageLevel.MEMORY_AND_DISK)
+    all_questions = keep(all_questions)
     valid = all_questions.filter(F.col("error").isNull())
     index = index_of(articles)
     shown = index.articles.select(
