@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import contamination, mixing, passages, search, token_files
+from tidings.llm import contamination, mixing, near_duplicates, passages, search, token_files
 from tidings.session import fresh_dir
 
 
@@ -42,6 +42,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    found = near_duplicates.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token ids and reads the files back: where each document starts,
     its number of ids and their checksum. The tokenizer lies in the folder TOKENIZER_DIR."""
