@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import contamination, mixing, near_duplicates, passages, search, token_files
+from tidings.llm import contamination, line_copies, mixing, near_duplicates, passages, search, token_files
 from tidings.session import fresh_dir
 
 
@@ -48,6 +48,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus without lines that repeat an earlier one, exactly or with one edit."""
+    return line_copies.drop_repeated_lines(_table(spark, root, "documents"))
+
+
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token ids and reads the files back: where each document starts,
     its number of ids and their checksum. The tokenizer lies in the folder TOKENIZER_DIR."""

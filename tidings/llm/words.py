@@ -125,15 +125,27 @@ def split(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, fold: bool) -
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
+class Ranges:
+    """Hashes of any ranges of `values`, also of two ranges put together; `mix` them before use
+    as keys."""
+
+    def __init__(self, values: np.ndarray):
+        self.up, self.down = _WORD_POWERS.upto(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.down[starts]
+
+    def without(self, starts: np.ndarray, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of [starts, ends) with [a, b) taken out."""
+        return self.of(starts, a) + self.up[a - starts] * self.of(b, ends)
+
+
 def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the `length` words from each word on; positions too near the end are left out."""
-    n = len(hashes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    up, down = _WORD_POWERS.upto(len(hashes) + 1)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
-    return mix((sums[length:] - sums[:n]) * down[:n])
+    starts = np.arange(max(0, len(hashes) - length + 1))
+    return mix(Ranges(hashes).of(starts, starts + length))
 
 
 def lowest(hashes: np.ndarray, width: int) -> np.ndarray:
