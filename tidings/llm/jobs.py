@@ -1,5 +1,8 @@
-"""Corpus jobs over stored tables: each runs one operator on a whole table and reports, per row,
-what it did in a form that is small and easy to compare (counts and digests)."""
+"""Corpus jobs over stored tables.
+
+The first half runs one operator on a whole table and reports, per row, what it did in a form
+that is small and easy to compare (counts and digests). The second half uses the same operators
+as stages that take documents and return those that go on."""
 
 from __future__ import annotations
 
@@ -8,28 +11,57 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import contamination, line_copies, mixing, near_duplicates, passages, search, token_files
+from tidings.llm import (
+    contamination,
+    extraction,
+    line_copies,
+    mixing,
+    near_duplicates,
+    passages,
+    search,
+    token_files,
+    toxicity,
+)
 from tidings.session import fresh_dir
 
+#: The order of the toxicity chain: how a text is written says something about what it says.
+CATEGORIES = ("low_quality", "toxic")
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _scored(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    labels = _table(spark, root, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    return toxicity.score(docs, toxicity.train(docs, labels, CATEGORIES), CATEGORIES)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's category probabilities, from models trained on the stored labels, and
+    whether it is rejected as toxic."""
+    scored = _scored(spark, _table(spark, root, "documents").select("doc_id", "text"), root)
+    return scored.drop("text").withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def _contaminated() -> F.Column:
+    """A twentieth of the words or more lie in test passages."""
+    n_hit = contamination.hit_words()
+    return (n_hit > 0) & (20 * n_hit >= F.col("n_words"))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document repeats test-set passages, and of which items. A document is
-    contaminated when a twentieth of its words or more do."""
+    """How much of each document repeats test-set passages, and of which items."""
     found = contamination.find_passages(
         _table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark")
     )
-    n_hit = contamination.hit_words()
     return found.select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
+        contamination.hit_words().alias("n_hit"),
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+        _contaminated().alias("contaminated"),
     )
 
 
@@ -48,18 +80,22 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The corpus without lines that repeat an earlier one, exactly or with one edit."""
-    return line_copies.drop_repeated_lines(_table(spark, root, "documents"))
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = _table(spark, root, "pages")
+    found = extraction.extract_text(pages, extraction.train_labeller(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token ids and reads the files back: where each document starts,
-    its number of ids and their checksum. The tokenizer lies in the folder TOKENIZER_DIR."""
-    path = fresh_dir(spark, "token_files")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer)
-    return token_files.read_token_files(spark, path)
+    its number of ids and their checksum."""
+    return as_token_files(spark, _table(spark, root, "documents"), root)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus without lines that repeat an earlier one, exactly or with one edit."""
+    return line_copies.drop_repeated_lines(_table(spark, root, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +107,29 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus with sources repeated or thinned towards more even weights, in random order."""
     return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    return _scored(spark, docs, root).filter("p_toxic < 0.5").select(*docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keeps the document with the smallest id of every group."""
+    return near_duplicates.near_duplicates(docs).filter("kept").select(*docs.columns)
+
+
+def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    found = contamination.find_passages(docs, _table(spark, root, "benchmark"))
+    return found.filter(~_contaminated()).select(*docs.columns)
+
+
+def with_mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    return mixing.mix_sources(docs).select(*docs.columns)
+
+
+def as_token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Token files in a new folder of the shared one, and per document what they hold. The
+    tokenizer lies in the folder TOKENIZER_DIR."""
+    path = fresh_dir(spark, "token_files")
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path)
