@@ -203,7 +203,7 @@ def _hubs(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _apart(buckets: DataFrame, joined: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+def _apart(buckets: DataFrame, joined: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Pairs within a bucket that may be similar and aren't in one component yet. A bucket over
     BLOCK members is compared block by block."""
     part = F.coalesce("component", "id")
@@ -219,7 +219,7 @@ def _apart(buckets: DataFrame, joined: DataFrame, signed: DataFrame, least: floa
         "key", "id", "component", group.cast("bigint").alias("group"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
     return (
-        dealt.join(signed.select("id", "bands", "sketch"), "id")
+        dealt.join(sketches, "id")
         .repartition("key", "group")
         .sortWithinPartitions("key", "group", "side")
         .mapInArrow(_screen(least), "a bigint, b bigint")
@@ -247,7 +247,8 @@ def near_duplicates(
     keys = alone.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = stored(keys.join(shared, "key"), "buckets")
-    compared = texts.join(buckets.select("id").distinct(), "id")
+    # Both sides grow with the corpus, so the join is the same at every size.
+    compared = texts.hint("merge").join(buckets.select("id").distinct(), "id")
     shingles = stored(compared.mapInArrow(_sets(shingle), "id bigint, shingles binary"), "shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -257,7 +258,8 @@ def near_duplicates(
 
     links = stored(confirmed(_hubs(buckets)), "links")
     joined = components(links)
-    more = confirmed(_apart(buckets, joined, alone, percent / 100 - MARGIN))
+    sketches = signed.select("id", "bands", "sketch").dropDuplicates(["id"])
+    more = confirmed(_apart(buckets, joined, sketches, percent / 100 - MARGIN))
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = first.withColumnRenamed("id", "first").join(joined, F.col("first") == joined["id"], "left")
