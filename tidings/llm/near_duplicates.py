@@ -24,11 +24,11 @@ from tidings.llm import words as W
 from tidings.llm.components import components
 from tidings.llm.storage import stored
 
-#: Two values per permutation and three permutations per band: of two documents with a similarity
-#: of 0.85, fewer than one pair in a million shares none of the 30 bands.
-BANDS, PERMUTATIONS = 30, 90
+#: Two values per permutation and seven values per band: of the pairs with a similarity of 0.85,
+#: two in a million share none of the bands.
+BANDS, ROWS, PERMUTATIONS = 34, 7, 119
 #: How far a signature's estimate may fall short of the threshold: over four standard deviations.
-MARGIN = 0.12
+MARGIN = 0.10
 #: Bucket members compared at once.
 BLOCK = 1024
 
@@ -65,9 +65,9 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def _bands(signatures: np.ndarray) -> np.ndarray:
-    rows = signatures.reshape(len(signatures), BANDS, -1).astype(np.uint64)
+    rows = signatures.reshape(len(signatures), BANDS, ROWS).astype(np.uint64)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
-    for j in range(rows.shape[2]):
+    for j in range(ROWS):
         keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, j])
     return keys.view(np.int64)
 
