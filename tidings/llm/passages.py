@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm import words as W
+from tidings.llm.storage import stored
 
 PREFIX = 8
 #: Rows of suffixes sorted at once.
@@ -221,7 +222,8 @@ def drop_repeated_passages(
         "_row", F.xxhash64(*docs.columns)
     )
     prefixes = keyed.select("_row", "_text").mapInArrow(_prefixes(window), "row bigint, place int, prefix bigint")
-    shared = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join shuffles both sides and a frequent prefix can be split.
+    shared = stored(prefixes.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1"), "prefixes")
     places = prefixes.join(shared, "prefix")
 
     def gathered(some: DataFrame, whole: bool) -> DataFrame:
