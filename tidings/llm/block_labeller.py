@@ -17,7 +17,7 @@ import pyarrow as pa
 from tidings.llm import words as W
 from tidings.llm.html_blocks import Block
 
-PATH, WORDS, HIDDEN = 96, 16, 16
+PATH, NEAR, WORDS, HIDDEN = 320, 128, 16, 16
 SIZE = PATH + WORDS + 4
 
 #: Where articles and other parts of pages are commonly found, to learn from: tag and names.
@@ -43,9 +43,9 @@ def _path(path: tuple[str, ...]) -> np.ndarray:
     for depth, element in enumerate(reversed(path)):
         for name in re.split(r"[^a-z0-9]+", element):
             if name:
-                out[crc32(name.encode()) % (PATH - 32)] = 1
+                out[crc32(name.encode()) % (PATH - NEAR)] = 1
                 if depth < 2:
-                    out[PATH - 32 + crc32(name.encode()) % 32] = 1
+                    out[PATH - NEAR + crc32(name.encode()) % NEAR] = 1
     return out
 
 
@@ -180,35 +180,44 @@ def taught(page: list[Block]) -> np.ndarray | None:
     return inside & ~around if inside.any() else None
 
 
-def lessons(pages: list[list[Block]], seed: int = 7) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training pages: the marked ones, and variants of them whose article stands in another
-    element and which have more parts around it, filled with text from other pages."""
+def _varied(page: list[Block], labels: np.ndarray, spare: list[str], rng) -> tuple[list[Block], list[int]]:
+    """The page with its article in another element and more parts around and within it."""
+    home = ARTICLE[rng.integers(len(ARTICLE))]
+    varied: list[Block] = []
+    marks: list[int] = []
+
+    def surround(chance: float) -> None:
+        while rng.random() < chance:
+            element = AROUND[rng.integers(len(AROUND))]
+            for _ in range(rng.integers(1, 5)):
+                leaf = ("p", "li", "div", "a", "h3", "span")[rng.integers(6)]
+                outer = (home,) if rng.random() < 0.2 else ()
+                text = spare[rng.integers(len(spare))]
+                varied.append(Block(("html", "body", *outer, element, leaf), text, float(leaf == "a")))
+                marks.append(0)
+
+    before = None
+    for block, label in zip(page, labels, strict=True):
+        # Mostly at the article's edges, where they are most easily taken for a part of it.
+        surround(0.6 if label != before else 0.04)
+        before = label
+        path = tuple(home if label and e.split(" ")[0] in ARTICLE_WORDS else e for e in block.path)
+        varied.append(block._replace(path=path))
+        marks.append(int(label))
+    surround(0.6)
+    return varied, marks
+
+
+def lessons(pages: list[list[Block]], variants: int = 5, seed: int = 7) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Training pages: those that mark their article, and variants of them filled with text from
+    other pages. Very long pages are learnt from by their first 300 blocks."""
     rng = np.random.default_rng(seed)
     marked = [(p[:300], t[:300]) for p in pages if (t := taught(p)) is not None]
-    spare = [b.text for p, _ in marked for b in p][:5000] or ["some words of text"]
+    spare = [b.text for p, _ in marked for b in p][:5000]
     out = []
     for page, labels in marked:
         out.append((features(page), labels.astype(np.float32)))
-        home = ARTICLE[rng.integers(len(ARTICLE))]
-        varied, marks = [], []
-
-        def surround(chance: float, varied=varied, marks=marks) -> None:
-            while rng.random() < chance:
-                element = AROUND[rng.integers(len(AROUND))]
-                for _ in range(rng.integers(1, 5)):
-                    leaf = ("p", "li", "div", "a", "h3", "span")[rng.integers(6)]
-                    text = spare[rng.integers(len(spare))]
-                    outer = (home,) if rng.random() < 0.2 else ()
-                    varied.append(Block(("html", "body", *outer, element, leaf), text, float(leaf == "a")))
-                    marks.append(0)
-
-        surround(0.6)
-        for block, label in zip(page, labels, strict=True):
-            path = tuple(home if label and e.split(" ")[0] in ARTICLE_WORDS else e for e in block.path)
-            varied.append(block._replace(path=path))
-            marks.append(int(label))
-            if rng.random() < 0.1:
-                surround(0.4)
-        surround(0.6)
-        out.append((features(varied), np.array(marks, np.float32)))
+        for _ in range(variants):
+            varied, marks = _varied(page, labels, spare, rng)
+            out.append((features(varied), np.array(marks, np.float32)))
     return out

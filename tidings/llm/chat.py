@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -95,10 +95,10 @@ class Flattener:
         )
 
 
-def format_turn(role: str | None, parts: list[dict] | None, learn_from: frozenset[str]) -> tuple:
+def format_turn(role: str | None, parts: Iterable[dict] | None, learn_from: frozenset[str]) -> tuple:
     """The formatted turn, the code points a model learns from, and what is attached."""
     flat = Flattener()
-    for part in parts or []:
+    for part in [] if parts is None else parts:
         if part is not None:
             flat.visit(part)
     head = START + escape_role(role or "") + BODY

@@ -24,7 +24,7 @@ EXAMPLE = (
 )
 
 
-def train_labeller(pages: DataFrame, max_pages: int = 400, page_id: str = "page_id", html: str = "html") -> Labeller:
+def train_labeller(pages: DataFrame, max_pages: int = 250, page_id: str = "page_id", html: str = "html") -> Labeller:
     """Trains on at most `max_pages` pages, chosen by the hash of their id."""
     sample = pages.filter(F.col(html).isNotNull()).select(page_id, html)
     rows = sample.orderBy(F.xxhash64(page_id), page_id, html).limit(max_pages).collect()
