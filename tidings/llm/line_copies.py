@@ -89,6 +89,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _suspects(lines: DataFrame, parts: int) -> DataFrame:
     """Hashes of the lines that equal another one outside one of their parts."""
     rests = lines.select("hash", "text").mapInArrow(_resembling(parts), "hash bigint, rests array<bigint>")
+    rests = stored(rests, "line_rests")
     keys = rests.select("hash", F.explode(F.array_distinct("rests")).alias("rest"))
     shared = keys.groupBy("rest").agg(F.min("hash").alias("x"), F.max("hash").alias("y"))
     return keys.join(shared.filter("x <> y").select("rest"), "rest", "left_semi").select("hash").distinct()
