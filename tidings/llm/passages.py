@@ -236,6 +236,7 @@ def drop_repeated_passages(
     )
     equal = gathered(places.filter(F.col("n") > group_rows), whole=True)
     twice = equal.groupBy("prefix", "words").agg(F.count("*").alias("times")).filter("times > 1")
+    twice = stored(twice.select("prefix", "words"), "frequent_passages")
     found = found.unionByName(
         equal.join(twice, ["prefix", "words"], "left_semi").select("row", F.col("first").alias("start"))
     )
