@@ -26,8 +26,10 @@ EXAMPLE = (
 
 def train_labeller(pages: DataFrame, max_pages: int = 250, page_id: str = "page_id", html: str = "html") -> Labeller:
     """Trains on at most `max_pages` pages, chosen by the hash of their id."""
-    sample = pages.filter(F.col(html).isNotNull()).select(page_id, html)
-    rows = sample.orderBy(F.xxhash64(page_id), page_id, html).limit(max_pages).collect()
+    # The ids are chosen first, so that no task sends more than its share of the sample's pages.
+    ids = pages.select(page_id).dropna().distinct().orderBy(F.xxhash64(page_id), page_id).limit(max_pages)
+    sample = pages.select(page_id, html).dropna().join(F.broadcast(ids), page_id).limit(max_pages)
+    rows = sorted(sample.collect())
     learnt = lessons([blocks(r[html]) for r in rows]) or lessons([blocks(EXAMPLE)] * 64)
     labeller = Labeller()
     labeller.fit(learnt)
