@@ -48,15 +48,15 @@ PAGES = [
 
 # question, rule keyword
 RULE_KEYWORDS = [
-    ["Show me sports articles about football", "football"],
-    ["tech news about Apple", "apple"],
-    ["articles about foods", "food"],
-    ["latest news", "new"],
-    ["Find tech news about mobile phones", "phone"],
-    ["What entertainment news mentions movies?", "movie"],
-    ["Find business news from 2021", "from"],
-    ["Show me political news about elections", "election"],
-    ["Show me articles about thbles", "thble"],
+    ["anything new on the harbour strike", "strike"],
+    ["Who won both cup finals", "final"],
+    ["recipes with local foods", "food"],
+    ["weather news", "new"],
+    ["Is that bridge open yet?", "open"],
+    ["WHY ARE TRAINS LATE", "late"],
+    ["rent prices since 2019", "since"],
+    ["Which parties lost seats", "seat"],
+    ["two wooden thbles", "thble"],
     ["business", "busine"],
     ["boss", "bo"],
     ["ssss", ""],
@@ -69,7 +69,7 @@ RULE_KEYWORDS = [
     ["最新新聞", None],
 ]
 
-# keyword reply for the question 'articles about foods', final keyword, parse error
+# keyword reply for the question 'recipes with local foods', final keyword, parse error
 KEYWORD_REPLIES = [
     ['{"keyword": "Apple"}', "Apple", False],
     ['```json\n{"keyword": "mobile phones"}\n```', "mobile phones", False],

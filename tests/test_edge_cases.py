@@ -103,7 +103,7 @@ def test_request_bodies(spark):
 
 
 def test_keyword_replies_and_fallback(spark):
-    log = request_rows(spark, [json.dumps({"query": "articles about foods"})] * len(KEYWORD_REPLIES))
+    log = request_rows(spark, [json.dumps({"query": "recipes with local foods"})] * len(KEYWORD_REPLIES))
     replies = spark.createDataFrame(
         [(100 + i, i + 1, "keyword", "m", None, reply) for i, (reply, _, _) in enumerate(KEYWORD_REPLIES)],
         "reply_id BIGINT, request_id BIGINT, task STRING, model STRING, replied_at TIMESTAMP, reply STRING",

@@ -11,6 +11,9 @@ from tidings.functions.text import col_of, unicode_trim
 # the inner text, a line feed and ``` at the very end.
 FENCE = r"(?s)^```(?:json)?\n(.*?)\n```$"
 
+# Stands behind a text while it is parsed, to show that the text ended where it should.
+END_MARK = "end of the parsed text"
+
 NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -18,10 +21,10 @@ INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is exactly one standard JSON object, else null.
 
-    The text is parsed inside brackets, so trailing prose, a second value or truncation
-    make it invalid; arrays, scalars, null, single quotes and empty text are rejected too.
+    The text is parsed as the first of two array elements, the other one being a fixed mark, so
+    trailing prose, a second value, an early bracket or truncation make it invalid; arrays, scalars, null, single quotes and empty text are rejected too.
     The parse appears once in the expression, so it is evaluated once per row."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{END_MARK}"]')))
     return F.transform(F.array(wrapped), _single_object)[0]
 
 
@@ -29,7 +32,8 @@ def _single_object(wrapped: Column) -> Column:
     first = F.variant_get(wrapped, "$[0]", "variant")
     one_object = (
         F.schema_of_variant(first).startswith("OBJECT")
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK)
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(one_object, first)
 

@@ -3,6 +3,8 @@ titles and previews."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,11 +52,12 @@ def contains_pattern(keyword: Column | str) -> Column:
 
 
 def keyword_match(text: Column | str, keyword: str) -> Column:
-    """Predicate for one literal keyword: contiguous match after folding A-Z on both sides,
-    with % and _ as wildcards. Null text never matches."""
-    folded_kw = keyword.translate(str.maketrans(UPPER_ASCII, LOWER_ASCII))
-    pattern = "%" + folded_kw.replace("\\", "\\\\") + "%"
-    return fold_ascii(text).like(pattern)
+    """Predicate for one literal keyword: contiguous match ignoring the case of A-Z only, with
+    % and _ as wildcards. Null text never matches."""
+    wild = {"%": ".*", "_": "."}
+    pieces = re.split("([%_])", keyword)
+    quoted = [wild.get(p) or "\\Q" + p.replace("\\E", "\\E\\\\E\\Q") + "\\E" for p in pieces if p]
+    return col_of(text).rlike("(?is)" + "".join(quoted))
 
 
 def title_of(text: Column | str) -> Column:

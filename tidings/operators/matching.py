@@ -61,7 +61,7 @@ def _pattern_shape(folded: Column) -> tuple[Column, Column, Column]:
         F.transform(pieces, lambda p: F.struct((-F.length(p)).alias("neg_len"), p.alias("piece")))
     )
     anchor = F.try_element_at(by_length, F.lit(1))["piece"]
-    exact = folded.rlike("^" + WORD_RUN + "$")
+    exact = folded.rlike("^" + WORD_RUN + r"\z")
     unanchored = F.size(pieces) == 0
     return anchor, exact, unanchored
 
@@ -347,7 +347,10 @@ def _table_version(spark, path: str) -> tuple:
 def table_index(spark, path: str, articles: DataFrame) -> CorpusIndex:
     """One index per stored article table and version in this session: jobs that search the
     same table reuse its tokenised runs instead of cutting the texts again."""
-    key = (path, _table_version(spark, path))
+    application = spark.sparkContext.applicationId
+    for old in [k for k in _INDEXES if k[2] != application]:
+        del _INDEXES[old]  # its session has ended
+    key = (path, _table_version(spark, path), application)
     index = _INDEXES.get(key)
     if index is None:
         for old in [k for k in _INDEXES if k[0] == path]:

@@ -17,6 +17,8 @@ def quantile_blocks(df: DataFrame, order_col: str, blocks: int) -> DataFrame:
     probs = [i / blocks for i in range(1, blocks)]
     bounds = df.agg(F.percentile_approx(order_col, probs, 1000).alias("b")).first()["b"] or []
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    if len(splits) < 3:  # no row or one value: a single block
+        return df.withColumn("block", F.lit(0))
     with_double = df.withColumn("_order_value", F.col(order_col).cast("double"))
     bucketed = Bucketizer(
         splits=splits, inputCol="_order_value", outputCol="_block", handleInvalid="keep"

@@ -1,17 +1,12 @@
 """Approximate counting in one pass with bounded memory.
 
-* Heavy hitters: a Misra-Gries summary of `capacity` counters per partition (each count is
-  low by at most n/(capacity+1) for a partition of n rows); the summaries are summed per key,
-  so the error over all rows stays within N/(capacity+1).
+* Heavy hitters: Spark's built-in frequent-items sketch, which tracks `capacity` items.
 * Distinct counts: Spark's built-in HLL sketches (exact for small counts).
 * Matching articles per keyword: an HLL sketch of article ids per vocabulary run, unioned over
   the runs that contain the keyword, instead of listing every (keyword, article) pair."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +15,11 @@ from tidings.operators.matching import CorpusIndex
 HLL_LG_K = 14
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for pdf in batches:
-            for key, n in pdf["key"].value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter; drop the rest.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"key": list(counters), "count": list(counters.values())})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key_col: str, k: int, capacity: int = 400) -> DataFrame:
+def heavy_hitters(df: DataFrame, key_col: str, k: int, capacity: int = 4096) -> DataFrame:
     """key, est: the k most frequent non-null keys with estimated counts."""
     keys = df.select(F.col(key_col).alias("key")).filter(F.col("key").isNotNull())
-    partial = keys.mapInPandas(_misra_gries(capacity), "key STRING, count BIGINT")
-    totals = partial.groupBy("key").agg(F.sum("count").alias("est"))
-    return totals.orderBy(F.desc("est"), "key").limit(k)
+    top = keys.agg(F.expr(f"approx_top_k(key, {k}, {capacity})").alias("top"))
+    return top.select(F.inline("top").alias("key", "est")).orderBy(F.desc("est"), "key")
 
 
 def distinct_estimate(df: DataFrame, key_col: str, value_col: str) -> DataFrame:

@@ -81,6 +81,16 @@ folded_articles AS (
 """
 
 
+# Jobs that must return the rows of another one, whose statement they share.
+SAME_ROWS = {
+    "answer_stream": "nl_search",
+    "answer_new_requests": "nl_search",
+    "stream_unanswered": "unanswered_requests",
+    "stream_browse_news": "browse_news",
+    "stream_search_pages": "search_pages",
+}
+
+
 def fragments() -> dict[str, str]:
     base = {"spaces": SPACES}
     questions = QUESTIONS.format(**base)
@@ -95,11 +105,10 @@ def fragments() -> dict[str, str]:
 
 
 def available() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+    files = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted([*files, *SAME_ROWS])
 
 
 def reference_sql(name: str) -> str:
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{SAME_ROWS.get(name, name)}.sql").read_text(encoding="utf-8")
     return text.format(**fragments())
