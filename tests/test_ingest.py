@@ -95,11 +95,75 @@ def test_corpus_rows(spark, drops):
 
 def test_write_once_and_replace(spark, drops):
     dest = tempfile.mkdtemp(prefix="tidings-test-") + "/articles"
-    assert ingest.load_corpus(spark, drops, dest) is True
-    before = spark.read.parquet(dest).count()
-    assert ingest.load_corpus(spark, drops.limit(0), dest) is False
-    assert spark.read.parquet(dest).count() == before
+    # What a load that stopped half-way leaves behind is not a table.
+    drops.write.parquet(f"{dest}/version-unfinished")
+    columns = ["row_id", "category", "text", "title", "views"]
+    assert ingest.load_corpus(spark, drops, dest, dest + "_rejected") == (14, columns)
+    assert ingest.load_corpus(spark, drops.limit(0), dest) is None
+    assert read_current(spark, dest).count() == 14
+    assert [r.path for r in read_current(spark, dest + "_rejected").collect()] == ["in/c.csv"]
     table = tempfile.mkdtemp(prefix="tidings-test-") + "/versions"
     publish(spark, ingest.corpus_rows(drops), table)
     publish(spark, ingest.corpus_rows(drops.filter(F.col("path") == "in/d.csv")), table)
     assert read_current(spark, table).count() == 2
+
+
+def deliveries(spark, bodies):
+    rows = [(i, f"in/{i:02}.csv", T0, body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, DROP_SCHEMA)
+
+
+# Made-up files with quotes in odd places.
+QUOTED = [
+    'tech,the 5" phone\n',
+    'tech,5" and 6"\nsport,"a ""b"" c"\n',
+    'tech,"quoted" and more\r\nsport,""\r\n',
+    'tech,"say ""hi"", then\nleave"" it"\n',
+    'te"ch,\n,"x"',
+    '"te,ch","""",\n',
+    'tech\n',
+]
+
+
+def test_quotes_are_read_as_python_reads_them(spark):
+    header = "category,text,views\n"
+    drops = deliveries(spark, [header + body for body in QUOTED])
+    got = {(r.drop_id, r.record_no): (r.category, r.text) for r in ingest.typed_records(ingest.parsed_drops(drops)).collect()}
+    want = {}
+    for i, body in enumerate(QUOTED):
+        for n, record in enumerate(python_records(header + body)[1], start=1):
+            want[i, n] = tuple(as_value(v) for v in (record + [None])[:2])
+    assert got == want
+
+
+def test_files_that_would_lose_data_are_rejected(spark):
+    drops = deliveries(
+        spark, ['category,text\na,"b\nc,d\n', "category,text\na,b,c\n", "category,text\na,b\n", "", "text\nx\n"]
+    )
+    got = {r.drop_id: r.reason for r in ingest.rejected_files(drops).collect()}
+    assert got == {
+        0: ingest.UNCLOSED_QUOTE,
+        1: ingest.LONG_RECORD,
+        3: ingest.MISSING_COLUMNS,
+        4: ingest.MISSING_COLUMNS,
+    }
+
+
+def test_validation_reports_every_delivery(spark, drops):
+    root = tempfile.mkdtemp(prefix="tidings-test-")
+    drops.write.parquet(f"{root}/csv_drops.parquet")
+    got = {r.drop_id: (r.header, r.valid, r.reason, r.repeat, r.records) for r in ingest.validate_drops(spark, root).collect()}
+    assert got == {
+        1: (["text", "category", "title"], True, None, False, 6),
+        2: (["category", "text"], True, None, False, 6),
+        3: (["category", "text"], True, None, True, 6),
+        4: (["Category", "text"], False, ingest.MISSING_COLUMNS, False, None),
+        5: (["category", "text", "views"], True, None, False, 2),
+    }
+
+
+def test_rows_are_numbered_over_many_files(spark):
+    drops = deliveries(spark, ["category,text\n" + f"c,{i}\n" * (i % 4) for i in range(60)])
+    got = [(r.row_id, r.text) for r in ingest.corpus_rows(drops).orderBy("row_id").collect()]
+    texts = [str(i) for i in range(60) for _ in range(i % 4)]
+    assert got == list(enumerate(texts, start=1))

@@ -64,6 +64,12 @@ def test_text_behind_an_object_makes_a_body_invalid(spark):
     assert got == {1: False, 2: False, 3: True, 4: False}
 
 
+def test_repeated_names_and_exponents_in_bodies(spark):
+    bodies = ['{"query":"apple","id":1,"id":2}', '{"query":"a","query":"b"}', '{"query":1e3}', '{"query":1.5E-2}', '{"query":12.5}', '{"query":0e0}']
+    got = {r.request_id: r.query for r in rq.parse_requests(log(spark, "/query", bodies)).collect()}
+    assert got == {1: "apple", 2: "b", 3: "1000", 4: "0.015", 5: "12.5", 6: "0"}
+
+
 def test_running_maximum_of_an_empty_log(spark):
     empty = log(spark, "/query", ["x"]).limit(0)
     assert max_before(empty, "request_id", "ts", "before").count() == 0

@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import col_of
 
-# One field: quoted (doubled quotes inside, any character including line ends) or bare.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-# One record with its line end: fields separated by commas, then CRLF, LF or the end.
-RECORD = _FIELD + r"(?:," + _FIELD + r")*+(?:\r?\n|\z)"
+# What a bare field holds: anything up to a comma or line end. A quote is an ordinary character
+# there, and so is a carriage return inside a line.
+_BARE = r"[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+"
+# A field that starts with a quote runs to its closing quote (doubled quotes and line ends
+# inside); text between that and the next comma belongs to it too.
+_QUOTED = r'"(?:[^"]++|"")*+"' + _BARE
+_FIELD = f'(?:{_QUOTED}|(?!"){_BARE})'
+# A quote that is never closed takes the rest of the text, so nothing is skipped.
+_OPEN = r'"(?:[^"]++|"")*+\z'
+_ANY_FIELD = f"(?:{_FIELD}|{_OPEN})"
+# One record with its line end: CRLF, LF or the end of the text.
+RECORD = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+" + r"(?:\r?\n|\r?\z)"
+CLOSED_RECORD = f"^{_FIELD}(?:,{_FIELD})*+" + r"\z"
 # Each field of one record after a comma is put in front of the record, captured in group 1.
 # Every match starts with its comma, so no match is empty and no separator is skipped.
-FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+FIELD_AFTER_COMMA = f",({_ANY_FIELD})"
+# A quoted field's inside and what follows its closing quote.
+QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
 # Whole-field values the loader reads as null, quoted or not: the default null markers of
 # the pandas CSV reader, plus the empty string.
@@ -45,15 +56,20 @@ NULL_TOKENS = [
 def records(body: Column | str) -> Column:
     """Non-blank records of a CSV text, line ends removed, header included."""
     found = F.regexp_extract_all(col_of(body), F.lit(RECORD), 0)
-    stripped = F.transform(found, lambda r: F.regexp_replace(r, r"\r?\n\z", ""))
+    stripped = F.transform(found, lambda r: F.regexp_replace(r, r"(?:\r?\n|\r)\z", ""))
     return F.filter(stripped, lambda r: r != F.lit(""))
 
 
+def unclosed(record: Column) -> Column:
+    """Whether a quote opens in a record and never closes; only a text's last record can."""
+    return ~record.rlike(CLOSED_RECORD)
+
+
 def unquote(field: Column) -> Column:
     """A quoted field without its quotes and with doubled quotes undone; bare fields as is."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    inner = F.replace(F.regexp_extract(field, QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
     return F.when(
-        field.startswith('"') & (F.length(field) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))
+        field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED_PARTS, 2))
     ).otherwise(field)
 
 

@@ -14,7 +14,6 @@ FENCE = r"(?s)^```(?:json)?\n(.*?)\n```$"
 # Stands behind a text while it is parsed, to show that the text ended where it should.
 END_MARK = "end of the parsed text"
 
-NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -40,14 +39,12 @@ def _single_object(wrapped: Column) -> Column:
 
 def with_json_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Adds `out_col`: the `json_object` of `text_col`, as its own column so later
-    expressions refer to it instead of repeating the parse."""
+    expressions refer to it instead of repeating the parse. An object may repeat a name, whose
+    last value counts; Spark has a session setting for that, which is switched on here."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn(out_col, json_object(text_col))
 
 
-def _type_of(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
 def _typed(obj: Column, field: str, keep, as_type: str) -> Column:
     """A field of a VARIANT object cast to `as_type` when keep(type name) holds, else null;
     the field is looked up once."""
@@ -58,13 +55,18 @@ def _typed(obj: Column, field: str, keep, as_type: str) -> Column:
 
 
 def string_or_number(obj: Column, field: str) -> Column:
-    """A field's string value as is, or a number's decimal text; null for other types."""
-    return _typed(
+    """A field's string value as is, or a number's decimal text (1e3 is 1000); null for other
+    types."""
+    text = _typed(
         obj,
         field,
-        lambda kind: (kind == "STRING") | kind.isin(*NUMERIC_VARIANTS) | kind.startswith("DECIMAL"),
+        lambda kind: (kind == "STRING") | kind.isin(*INTEGER_VARIANTS) | kind.startswith("DECIMAL"),
         "string",
     )
+    # Numbers written with an exponent are read as binary fractions.
+    scientific = _typed(obj, field, lambda kind: kind.isin("FLOAT", "DOUBLE"), "double")
+    plain = F.regexp_replace(scientific.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.coalesce(text, plain, scientific.cast("string"))
 
 
 def string_field(obj: Column, field: str) -> Column:

@@ -1,11 +1,11 @@
 """Loading delivered CSV files into the article table.
 
 Each delivery is a row of `csv_drops` holding one whole file. A path delivered more than once
-loads once, from its first delivery (earliest arrived, then smallest drop_id). Files whose
-header lacks a field named exactly `category` or `text` are rejected whole. Records are
-numbered 1..N by file path (binary order) and position in the file: per-file record counts
-form a small table whose running sum gives each file's first row id, so no step ranks the
-records themselves in a single task."""
+loads once, from its first delivery (earliest arrived, then smallest drop_id), chosen before any
+text is parsed. Rejected whole are files whose header lacks a field named exactly `category` or
+`text`, and files that would lose data: an unclosed quote, or a record longer than the header.
+Records are parsed once, stored, and numbered 1..N by file path (binary order) and position in
+the file: files are put in order in blocks, and only the blocks' totals are added up in one task."""
 
 from __future__ import annotations
 
@@ -14,36 +14,54 @@ from pyspark.sql import functions as F
 
 from tidings.functions import csv
 from tidings.functions.text import title_of
-from tidings.session import fresh_dir
+from tidings.session import fresh_dir, stored
 from tidings.sources.tables import csv_drops
+from tidings.sources.versioned import current_version, publish, read_current
 
 REQUIRED = ("category", "text")
 MISSING_COLUMNS = "missing category or text column"
+UNCLOSED_QUOTE = "unclosed quote"
+LONG_RECORD = "record longer than the header"
 OUTPUT_COLUMNS = ["row_id", "category", "text", "title", "views"]
 
 
-def checked_drops(drops: DataFrame) -> DataFrame:
-    """drop_id, path, arrived, header, records (data records as field arrays), valid, reason,
-    repeat for every delivery."""
-    first = Window.partitionBy("path").orderBy("arrived", "drop_id")
+def first_deliveries(drops: DataFrame) -> DataFrame:
+    """drop_id of each path's first delivery; file contents are not read."""
+    first = F.min(F.struct("arrived", "drop_id"))
+    return drops.groupBy("path").agg(first.alias("first")).select("first.drop_id")
+
+
+def parsed_drops(drops: DataFrame) -> DataFrame:
+    """drop_id, path, arrived, header, data (data records as field arrays), valid, reason for
+    every delivery."""
     # The records are cut once per body and referred to by name below.
-    drops = drops.withColumn("_records", csv.records("body"))
-    recs = F.col("_records")
-    header = csv.fields(F.try_element_at(recs, F.lit(1)))
-    valid = F.coalesce(
-        F.array_contains(header, REQUIRED[0]) & F.array_contains(header, REQUIRED[1]),
-        F.lit(False),
+    cut = drops.withColumn("_records", csv.records("body"))
+    last = F.try_element_at("_records", F.lit(-1))
+    rows = cut.withColumn("_open", F.coalesce(csv.unclosed(last), F.lit(False))).withColumn(
+        "_rows", F.transform("_records", csv.fields)
     )
-    return drops.select(
+    header = F.coalesce(F.try_element_at("_rows", F.lit(1)), F.array().cast("array<string>"))
+    split = rows.select(
         "drop_id",
         "path",
         "arrived",
-        F.coalesce(header, F.array().cast("array<string>")).alias("header"),
-        F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0))).alias("data"),
-        valid.alias("valid"),
-        F.when(~valid, F.lit(MISSING_COLUMNS)).alias("reason"),
-        (F.row_number().over(first) > 1).alias("repeat"),
+        "_open",
+        header.alias("header"),
+        F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0))).alias("data"),
     )
+    named = F.array_contains("header", REQUIRED[0]) & F.array_contains("header", REQUIRED[1])
+    reason = (
+        F.when(~named, F.lit(MISSING_COLUMNS))
+        .when(F.col("_open"), F.lit(UNCLOSED_QUOTE))
+        .when(F.exists("data", lambda r: F.size(r) > F.size("header")), F.lit(LONG_RECORD))
+    )
+    checked = split.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return checked.drop("_open")
+
+
+def loadable_drops(drops: DataFrame) -> DataFrame:
+    """`parsed_drops` of first deliveries only."""
+    return parsed_drops(drops.join(first_deliveries(drops), "drop_id", "left_semi"))
 
 
 def typed_records(checked: DataFrame) -> DataFrame:
@@ -55,10 +73,9 @@ def typed_records(checked: DataFrame) -> DataFrame:
         return csv.null_tokens_to_null(value)
 
     exploded = checked.filter("valid").select(
-        "drop_id", "path", "arrived", "header", F.posexplode("data").alias("pos", "record")
+        "drop_id", "path", "arrived", "header", F.posexplode("data").alias("pos", "fields")
     )
-    with_fields = exploded.withColumn("fields", csv.fields(F.col("record")))
-    return with_fields.select(
+    return exploded.select(
         "drop_id",
         "path",
         "arrived",
@@ -72,22 +89,28 @@ def typed_records(checked: DataFrame) -> DataFrame:
 def number_rows(recs: DataFrame, file_order: list[str], start: int = 0) -> DataFrame:
     """Adds row_id start+1 .. start+N ordered by `file_order` columns, then record_no."""
     per_file = recs.groupBy(*file_order).agg(F.count("*").alias("n"))
-    # One row per file: the running sum runs over the file list, not over the records.
-    offsets = per_file.select(
-        *file_order,
-        (F.sum("n").over(Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"),
+    # Stored, so that a file stays in its block wherever the blocks are read.
+    files = stored(
+        per_file.repartitionByRange(*file_order).withColumn("block", F.spark_partition_id()), "file_counts"
+    )
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = F.sum("n").over(earlier.partitionBy("block").orderBy(*file_order))
+    blocks = files.groupBy("block").agg(F.sum("n").alias("block_n"))
+    before = F.sum("block_n").over(earlier.orderBy("block"))
+    offsets = (
+        files.withColumn("in_block", in_block)
+        .join(blocks.select("block", before.alias("before")), "block")
+        .select(*file_order, (F.coalesce("in_block", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("offset"))
     )
     return recs.join(offsets, file_order).withColumn(
-        "row_id", (F.lit(start) + F.coalesce("offset", F.lit(0)) + F.col("record_no")).cast("bigint")
+        "row_id", (F.lit(start) + F.col("offset") + F.col("record_no")).cast("bigint")
     )
 
 
 def corpus_rows(drops: DataFrame) -> DataFrame:
     """The article table built from all first deliveries: row_id, category, text, title,
     views."""
-    checked = checked_drops(drops).filter(~F.col("repeat"))
-    numbered = number_rows(typed_records(checked), ["path"])
+    numbered = number_rows(stored(typed_records(loadable_drops(drops)), "records"), ["path"])
     return numbered.select(
         "row_id", "category", "text", title_of("text").alias("title"), "views"
     )
@@ -95,8 +118,7 @@ def corpus_rows(drops: DataFrame) -> DataFrame:
 
 def rejected_files(drops: DataFrame) -> DataFrame:
     """path, drop_id, reason for first deliveries that are rejected."""
-    checked = checked_drops(drops).filter(~F.col("repeat") & ~F.col("valid"))
-    return checked.select("path", "drop_id", "reason")
+    return loadable_drops(drops).filter(~F.col("valid")).select("path", "drop_id", "reason")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -106,22 +128,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def load_corpus(spark: SparkSession, drops: DataFrame, dest: str, rejected_dest: str | None = None) -> bool:
-    """Write the article table to `dest` only if nothing is stored there yet; the input is
-    not read otherwise. Rejected files go to `rejected_dest` when given. Returns whether
-    the table was written."""
-    if path_exists(spark, dest):
-        return False
-    corpus_rows(drops).write.mode("errorifexists").parquet(dest)
+def load_corpus(
+    spark: SparkSession, drops: DataFrame, dest: str, rejected_dest: str | None = None
+) -> tuple[int, list[str]] | None:
+    """Write the article table at `dest` (read it with `read_current`) unless a complete one is
+    there, and return its row count and column names; None means that nothing was read or
+    changed. A load that stopped half-way left no complete table, so the next one does it all.
+    Rejected files are listed at `rejected_dest`, before the articles appear."""
+    if current_version(spark, dest):
+        return None
     if rejected_dest:
-        rejected_files(drops).write.mode("errorifexists").parquet(rejected_dest)
-    return True
+        publish(spark, rejected_files(drops), rejected_dest)
+    articles = spark.read.parquet(publish(spark, corpus_rows(drops), dest))
+    return articles.count(), articles.columns
 
 
 def report(drops: DataFrame) -> DataFrame:
     """One row: files_loaded, files_rejected, rows, columns of a full load."""
-    checked = checked_drops(drops).filter(~F.col("repeat"))
-    return checked.agg(
+    return loadable_drops(drops).agg(
         F.count(F.when(F.col("valid"), 1)).cast("bigint").alias("files_loaded"),
         F.count(F.when(~F.col("valid"), 1)).cast("bigint").alias("files_rejected"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.size("data"))), F.lit(0)).cast("bigint").alias("rows"),
@@ -133,20 +157,20 @@ def report(drops: DataFrame) -> DataFrame:
 
 def csv_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of every valid delivery, repeated deliveries included."""
-    checked = checked_drops(csv_drops(spark, root))
-    return typed_records(checked).select("drop_id", "record_no", "category", "text", "views")
+    return typed_records(parsed_drops(csv_drops(spark, root))).select("drop_id", "record_no", "category", "text", "views")
 
 
 def validate_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery checked before loading: header, validity, repeat flag, record count."""
-    checked = checked_drops(csv_drops(spark, root))
-    return checked.select(
+    drops = csv_drops(spark, root)
+    first = first_deliveries(drops).withColumn("first", F.lit(True))
+    return parsed_drops(drops).join(first, "drop_id", "left").select(
         "drop_id",
         "path",
         "header",
         "valid",
         "reason",
-        "repeat",
+        F.col("first").isNull().alias("repeat"),
         F.when(F.col("valid"), F.size("data")).cast("bigint").alias("records"),
     )
 
@@ -160,14 +184,12 @@ def ingest_corpus(spark: SparkSession, root: str, dest: str | None = None) -> Da
     """Load all delivered files into a new article table (written once) and return it."""
     target = dest or fresh_dir(spark, "articles")
     load_corpus(spark, csv_drops(spark, root), target, target + "_rejected")
-    return spark.read.parquet(target)
+    return read_current(spark, target)
 
 
 def ingest_replace(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Reload the article table from the delivered files, replacing the stored version
     atomically, and return the new version."""
-    from tidings.sources.versioned import publish, read_current
-
     target = dest or fresh_dir(spark, "articles_versions")
     publish(spark, corpus_rows(csv_drops(spark, root)), target)
     return read_current(spark, target)

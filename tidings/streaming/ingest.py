@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import title_of
-from tidings.plans.ingest import checked_drops, number_rows, path_exists, typed_records
-from tidings.session import fresh_dir
+from tidings.plans.ingest import loadable_drops, number_rows, path_exists, typed_records
+from tidings.session import fresh_dir, stored
 from tidings.streaming.common import read_batches, run, table_stream
 
 ARTICLE_SCHEMA = "row_id BIGINT, category STRING, text STRING, title STRING, views BIGINT"
@@ -31,18 +31,17 @@ def drop_loader(spark: SparkSession, out: str):
     progress = f"{out}/progress"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_drops(batch).filter(~F.col("repeat"))
         seen = _earlier(spark, paths, batch_id)
         if seen is not None:
-            checked = checked.join(seen.select("path"), "path", "left_anti")
-        checked = checked.persist()
+            batch = batch.join(seen.select("path"), "path", "left_anti")
+        checked = loadable_drops(batch).persist()
         # One row per earlier batch holds its last row id, so the next number is found
         # without reading the article table.
         done = _earlier(spark, progress, batch_id)
         start = 0
         if done is not None:
             start = done.agg(F.max("last_row_id")).first()[0] or 0
-        recs = number_rows(typed_records(checked), ["arrived", "drop_id"], start)
+        recs = number_rows(stored(typed_records(checked), "records"), ["arrived", "drop_id"], start)
         rows = recs.select("row_id", "category", "text", title_of("text").alias("title"), "views")
         rows.write.mode("overwrite").parquet(f"{articles}/batch_id={batch_id}")
         last = spark.read.parquet(f"{articles}/batch_id={batch_id}").agg(F.max("row_id")).first()[0]

@@ -21,6 +21,8 @@ from tidings.sources import requests as rq
 from tidings.streaming.common import LATENESS, batch_writer, run
 
 TAG_SCHEMA = "request_id BIGINT, ts TIMESTAMP, keyword STRING, fresh BOOLEAN"
+# Times leave Python as microseconds, which no time zone setting shifts.
+TAGGED = "request_id BIGINT, ts_us BIGINT, keyword STRING, fresh BOOLEAN"
 STATE_SCHEMA = "last_fresh BIGINT, ids ARRAY<BIGINT>, ts ARRAY<BIGINT>, keywords ARRAY<STRING>"
 
 
@@ -56,7 +58,7 @@ def _tag_group(ttl_us: int):
             yield pd.DataFrame(
                 {
                     "request_id": np.array([ids[i] for i in ready], dtype=np.int64),
-                    "ts": pd.to_datetime([ts[i] for i in ready], unit="us"),
+                    "ts_us": np.array([ts[i] for i in ready], dtype=np.int64),
                     "keyword": [kws[i] for i in ready],
                     "fresh": fresh,
                 }
@@ -80,13 +82,14 @@ def repeat_tag_stream(requests: DataFrame, ttl_seconds: int = 30) -> DataFrame:
         F.coalesce(F.col("keyword"), F.lit("")).alias("key"),
         F.unix_micros("ts").alias("ts_us"),
     )
-    return keyed.groupBy("key").applyInPandasWithState(
+    tagged = keyed.groupBy("key").applyInPandasWithState(
         _tag_group(ttl_seconds * 1_000_000),
-        outputStructType=TAG_SCHEMA,
+        outputStructType=TAGGED,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    return tagged.select("request_id", F.timestamp_micros("ts_us").alias("ts"), "keyword", "fresh")
 
 
 def start_repeat_tags(requests: DataFrame, out: str, checkpoint: str, **kw):
