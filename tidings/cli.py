@@ -32,6 +32,7 @@ JOBS = {
     "question_categories": questions.question_categories,
     "distinct_keywords": questions.distinct_keywords,
     "request_lateness": questions.request_lateness,
+    "corpus_index": corpus.corpus_index,
     "nl_search": answers.nl_search,
     "batch_search": answers.batch_search,
     "latest_for_no_keyword": answers.latest_for_no_keyword,
@@ -44,6 +45,8 @@ JOBS = {
     "parse_replies": replies.parse_replies,
     "final_keywords": replies.final_keywords,
     "nl_search_model": replies.nl_search_model,
+    "category_answers": replies.category_answers,
+    "compare_models": replies.compare_models,
     "reply_quarantine": replies.reply_quarantine,
     "parse_structured_replies": replies.parse_structured_replies,
     "model_rule_agreement": replies.model_rule_agreement,
@@ -54,6 +57,7 @@ JOBS = {
     "ingest_replace": ingest.ingest_replace,
     "browse_news": browse.browse_news,
     "search_pages": browse.search_pages,
+    "write_listings": browse.write_listings,
     "repeat_tags": traffic.repeat_tags,
     "repeat_summary": traffic.repeat_summary,
     "approx_top_keywords": traffic.approx_top_keywords,
@@ -80,12 +84,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
     spark = build_session()
     df = JOBS[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=80)
 

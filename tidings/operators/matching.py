@@ -21,25 +21,30 @@ keywords x corpus bytes, so they go through a vocabulary index instead:
   when their count is below a bound and checked with LIKE against every text, else they are
   processed in broadcast chunks of that bound.
 
-For top-k lists the index keeps only the k newest articles per run, computed once per index
-and k: an article among a keyword's k newest is among the k newest of every run that holds
+For top-k lists the stored index holds the newest articles per run: an article among a keyword's k newest is among the k newest of every run that holds
 the keyword, so the answer stays exact while the join carries at most k articles per run."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import WORD_RUN, contains_pattern, fold_ascii, keyword_match
 from tidings.operators.keep import keep
 from tidings.operators.ranking import newest, top_per_key
+from tidings.session import fresh_dir, shared_dir
+from tidings.sources.versioned import current_version, make_current
 
 # Kinds of pattern: empty (every article), letters and digits only, other anchored, letter-less.
 KINDS = ("all", "exact", "verify", "scan")
 
+# Newest articles listed per run in a stored index.
+LISTED = 10
+
 # Most candidate patterns checked against one article text in one row.
 VERIFY_BUCKET = 1_000
 
@@ -74,7 +79,7 @@ class CorpusIndex:
         self.id_col = id_col
         texts = articles.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"))
         parallelism = articles.sparkSession.sparkContext.defaultParallelism
-        if not articles.isStreaming and texts.rdd.getNumPartitions() < parallelism:
+        if texts.rdd.getNumPartitions() < parallelism:
             # A corpus held in few large row groups would tokenise in few tasks; spread it
             # first. Large corpora already scan in many splits and skip this shuffle.
             texts = texts.repartition(parallelism)
@@ -82,28 +87,33 @@ class CorpusIndex:
         self._postings: dict[int, DataFrame] = {}
 
     @cached_property
+    def folder(self) -> str:
+        """Where the index is stored; written on first use unless it was loaded."""
+        path = fresh_dir(self.articles.sparkSession, "article_index")
+        self.save(path)
+        return path
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.articles.sparkSession.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+    @property
     def doc_runs(self) -> DataFrame:
         """(row_id, run): the distinct letter-digit runs of each article's folded text."""
-        runs = F.array_distinct(F.regexp_extract_all("folded", F.lit(WORD_RUN), 0))
-        doc_runs = self.docs.select("row_id", F.explode(runs).alias("run"))
-        # Read twice (vocabulary and postings); kept so the texts are tokenised once.
-        return doc_runs if self.articles.isStreaming else doc_runs.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._read("article_runs", "row_id BIGINT, run STRING")
 
-    @cached_property
+    @property
+    def _newest(self) -> DataFrame:
+        return self._read("newest", "run STRING, row_id BIGINT, rank BIGINT")
+
+    @property
     def vocabulary(self) -> DataFrame:
-        """The distinct runs of the corpus, kept for reuse by every search of this index."""
-        vocab = self.doc_runs.select("run").distinct()
-        return vocab if self.articles.isStreaming else vocab.persist(StorageLevel.MEMORY_AND_DISK)
+        """The distinct runs of the corpus."""
+        return self._newest.filter("rank = 1").select("run")
 
     def newest_per_run(self, k: int) -> DataFrame:
-        """(run, row_id) for the k newest articles holding each run, computed once per k and
-        kept: at most k rows per run, reused by every top-k search of this index."""
-        if k not in self._postings:
-            postings = top_per_key(self.doc_runs, ["run"], k).select("run", "row_id")
-            if not self.articles.isStreaming:
-                postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
-            self._postings[k] = postings
-        return self._postings[k]
+        """(run, row_id) for the k newest articles holding each run."""
+        listed = self._newest if k <= LISTED else top_per_key(self.doc_runs, ["run"], k)
+        return listed.filter(F.col("rank") <= k).select("run", "row_id")
 
     def runs_containing(self, anchors: DataFrame, lengths: list[int]) -> DataFrame:
         """(anchor, run) for every distinct run that contains an anchor as a substring.
@@ -129,30 +139,21 @@ class CorpusIndex:
         )
         return subs.join(anchors, "anchor").select("anchor", "run").distinct()
 
-    def save(self, path: str, k: int = 10) -> None:
-        """Write the index (article runs and the k newest articles per run) under `path`, so
-        later jobs and streams load it instead of cutting the texts again. At large scale this
-        replaces keeping the tables in executor storage."""
-        self.doc_runs.write.mode("errorifexists").parquet(f"{path}/doc_runs")
-        self.newest_per_run(k).write.mode("errorifexists").parquet(f"{path}/newest_{k}")
+    def save(self, path: str) -> None:
+        """Write the index (the runs of each article and the newest articles per run) under
+        `path`. The texts are cut once; every later search reads the stored runs."""
+        runs = F.array_distinct(F.regexp_extract_all("folded", F.lit(WORD_RUN), 0))
+        self.docs.select("row_id", F.explode(runs).alias("run")).write.parquet(f"{path}/article_runs")
+        cut = self.articles.sparkSession.read.schema("row_id BIGINT, run STRING").parquet(f"{path}/article_runs")
+        top_per_key(cut, ["run"], LISTED).write.parquet(f"{path}/newest")
 
     @classmethod
-    def load(
-        cls, articles: DataFrame, path: str, k: int = 10, id_col: str = "row_id", text_col: str = "text"
-    ) -> CorpusIndex:
-        """An index over `articles` whose runs and newest-per-run lists are read from a folder
-        written by `save` for the same articles."""
-        spark = articles.sparkSession
+    def load(cls, articles: DataFrame, path: str, id_col: str = "row_id", text_col: str = "text") -> CorpusIndex:
+        """An index over `articles` read from a folder written by `save` for the same articles."""
         index = cls(articles, id_col, text_col)
-        index.__dict__["doc_runs"] = spark.read.parquet(f"{path}/doc_runs")
-        index._postings[k] = spark.read.parquet(f"{path}/newest_{k}")
+        index.folder = path
         return index
 
-    def release(self) -> None:
-        """Drop the kept intermediate tables of this index."""
-        for df in [self.doc_runs, self.vocabulary, *self._postings.values()]:
-            df.unpersist()
-
     # -- pattern preparation -------------------------------------------------------------
 
     def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], dict[str, int]]:
@@ -328,9 +329,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-_INDEXES: dict[tuple, CorpusIndex] = {}
-
-
 def _table_version(spark, path: str) -> tuple:
     """(file, size, modification time) of every file under `path`."""
     jvm = spark.sparkContext._jvm
@@ -344,16 +342,14 @@ def _table_version(spark, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def table_index(spark, path: str, articles: DataFrame) -> CorpusIndex:
-    """One index per stored article table and version in this session: jobs that search the
-    same table reuse its tokenised runs instead of cutting the texts again."""
-    application = spark.sparkContext.applicationId
-    for old in [k for k in _INDEXES if k[2] != application]:
-        del _INDEXES[old]  # its session has ended
-    key = (path, _table_version(spark, path), application)
-    index = _INDEXES.get(key)
-    if index is None:
-        for old in [k for k in _INDEXES if k[0] == path]:
-            _INDEXES.pop(old).release()
-        index = _INDEXES[key] = CorpusIndex(articles)
-    return index
+def table_index(spark: SparkSession, path: str, articles: DataFrame) -> CorpusIndex:
+    """The stored index of an article table. It is built by the first job that needs it after a
+    load and read by all later jobs, streams and sessions with the same shared folder; one that
+    was not written in full is never read."""
+    version = repr((path, _table_version(spark, path)))
+    table = f"{shared_dir(spark)}/tidings/article_index/{hashlib.sha256(version.encode()).hexdigest()}"
+    if not current_version(spark, table):
+        built = f"{table}/{uuid.uuid4().hex}"
+        CorpusIndex(articles).save(built)
+        make_current(spark, table, built)
+    return CorpusIndex.load(articles, current_version(spark, table))

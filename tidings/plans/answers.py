@@ -40,9 +40,13 @@ def keyword_hits(
 
 
 def answer(
-    all_questions: DataFrame, articles: DataFrame | CorpusIndex, k: int = RESULTS_PER_QUESTION
+    all_questions: DataFrame,
+    articles: DataFrame | CorpusIndex,
+    k: int = RESULTS_PER_QUESTION,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
-    """request_id, query, keyword, error, result_ids for questions with a `keyword` column.
+    """request_id, query, keyword, error, result_ids for questions with a `keyword` column, and
+    the columns named in `also`.
 
     Rejected questions keep their error and null outputs; accepted ones get the ids of their
     keyword's k newest matches, an empty list when nothing matches."""
@@ -61,6 +65,7 @@ def answer(
                 F.col("error").isNull(),
                 F.coalesce("result_ids", F.array().cast("array<bigint>")),
             ).alias("result_ids"),
+            *also,
         )
     )
 

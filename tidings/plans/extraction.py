@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.plans.answers import answer
+from tidings.plans.replies import choose_keywords
 from tidings.session import fresh_dir
 from tidings.sources import requests as rq
-from tidings.sources.tables import request_log
+from tidings.sources.tables import article_index, request_log
 
 KEYWORD_TASK = "keyword"
 STRUCTURED_TASK = "structured"
@@ -40,6 +42,8 @@ STRUCTURED_PROMPT = (
 REPLY_SCHEMA = "question STRING, reply STRING"
 
 Client = Callable[[str], str | None]
+#: Takes a table of distinct questions and returns (question, reply).
+Ask = Callable[[DataFrame], DataFrame]
 
 
 def _asker(client_factory: Callable[[], Client], prompt: str):
@@ -57,19 +61,23 @@ def _asker(client_factory: Callable[[], Client], prompt: str):
     return ask
 
 
-def ask_model(
-    questions: DataFrame,
-    client_factory: Callable[[], Client],
-    prompt: str,
-    task: str,
-    model: str,
-) -> DataFrame:
-    """request_id, task, model, reply for every row of (request_id, question); each distinct
-    question is sent once. Call `store_replies` before using the result."""
-    distinct = questions.select("question").distinct()
-    replies = distinct.mapInPandas(_asker(client_factory, prompt), REPLY_SCHEMA)
-    return questions.join(replies, "question").select(
-        "request_id", F.lit(task).alias("task"), F.lit(model).alias("model"), "reply"
+def through_client(client_factory: Callable[[], Client], prompt: str) -> Ask:
+    """Asks by sending the filled-in prompt to a client made once per partition."""
+    return lambda questions: questions.mapInPandas(_asker(client_factory, prompt), REPLY_SCHEMA)
+
+
+def ask_model(questions: DataFrame, ask: Ask, task: str, model: str) -> DataFrame:
+    """A reply for every row of (request_id, question), in the columns of the stored reply table;
+    each distinct question is asked once. Call `store_replies` before using the result: the
+    reply_id, unique in that table, is fixed by writing it."""
+    replies = ask(questions.select("question").distinct())
+    return questions.join(replies, "question", "left").select(
+        F.monotonically_increasing_id().alias("reply_id"),
+        "request_id",
+        F.lit(task).alias("task"),
+        F.lit(model).alias("model"),
+        F.current_timestamp().alias("replied_at"),
+        "reply",
     )
 
 
@@ -84,7 +92,7 @@ def model_keywords(
 ) -> DataFrame:
     """Ask the model for a keyword for every accepted question; returns the stored replies."""
     valid = rq.valid_questions(request_log(spark, root)).select("request_id", "question")
-    asked = ask_model(valid, client_factory, KEYWORD_PROMPT, KEYWORD_TASK, model)
+    asked = ask_model(valid, through_client(client_factory, KEYWORD_PROMPT), KEYWORD_TASK, model)
     return store_replies(spark, asked, out or fresh_dir(spark, "model_keywords"))
 
 
@@ -94,5 +102,16 @@ def model_structured(
     """Ask the model for the six structured fields of every accepted question; returns the
     stored replies."""
     valid = rq.valid_questions(request_log(spark, root)).select("request_id", "question")
-    asked = ask_model(valid, client_factory, STRUCTURED_PROMPT, STRUCTURED_TASK, model)
+    asked = ask_model(valid, through_client(client_factory, STRUCTURED_PROMPT), STRUCTURED_TASK, model)
     return store_replies(spark, asked, out or fresh_dir(spark, "model_structured"))
+
+
+def ask_and_answer(spark: SparkSession, root: str, ask: Ask, model: str, out: str | None = None) -> DataFrame:
+    """Answer every /query request from end to end: ask the model, store its raw replies, parse
+    the stored ones, fall back to the rule's keyword, and search. A failed call or an unusable
+    reply stays a row of the stored replies."""
+    all_questions = rq.questions(request_log(spark, root))
+    asked = ask_model(all_questions.filter(F.col("error").isNull()).select("request_id", "question"), ask, KEYWORD_TASK, model)
+    replies = store_replies(spark, asked, out or fresh_dir(spark, "model_replies"))
+    answered = answer(choose_keywords(all_questions, replies), article_index(spark, root), also=("source",))
+    return answered.select("request_id", "query", "keyword", "source", "error", "result_ids")

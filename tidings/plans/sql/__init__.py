@@ -101,6 +101,7 @@ def fragments() -> dict[str, str]:
         "questions": questions,
         "folded_articles": folded,
         "fold_kw": FOLD.format(x="keyword"),
+        "fold_kw_k": FOLD.format(x="k.keyword"),
     }
 
 

@@ -31,10 +31,16 @@ def current_version(spark: SparkSession, table: str) -> str | None:
         stream.close()
 
 
-def publish(spark: SparkSession, df: DataFrame, table: str) -> str:
+def publish(spark: SparkSession, df: DataFrame, table: str, form: str = "parquet") -> str:
     """Write `df` as a new version of `table` and make it current. Returns its folder."""
     version = f"{table}/version-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.format(form).mode("errorifexists").save(version)
+    make_current(spark, table, version)
+    return version
+
+
+def make_current(spark: SparkSession, table: str, version: str) -> None:
+    """Point `table` at a folder that has been written in full."""
     fs, tmp = _fs(spark, f"{table}/{POINTER}.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
@@ -48,7 +54,6 @@ def publish(spark: SparkSession, df: DataFrame, table: str) -> str:
     )
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context.rename(tmp, pointer, _rename_opts(jvm, overwrite))
-    return version
 
 
 def _rename_opts(jvm, option):
