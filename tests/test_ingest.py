@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -167,3 +168,24 @@ def test_rows_are_numbered_over_many_files(spark):
     got = [(r.row_id, r.text) for r in ingest.corpus_rows(drops).orderBy("row_id").collect()]
     texts = [str(i) for i in range(60) for _ in range(i % 4)]
     assert got == list(enumerate(texts, start=1))
+
+
+@pytest.mark.parametrize("split_bytes", [24, 1 << 27])
+def test_folder_of_files_loads_like_deliveries(spark, split_bytes):
+    header = "category,text,views\n"
+    bodies = [header + body for body in QUOTED] + ["\n", "text\nx\n", 'text,category\nx,"y\n', "text,category\na\rb,c,d", "text,category\na\rb,NA\n"]
+    folder = Path(tempfile.mkdtemp(prefix="tidings-test-"))
+    paths = [f"in/{'+ é%20'[i % 6]}{i:02}.csv" for i in range(len(bodies))]
+    for path, body in zip(paths, bodies, strict=True):
+        (folder / path).parent.mkdir(exist_ok=True)
+        (folder / path).write_bytes(body.encode())
+    drops = spark.createDataFrame([(i, p, T0, b) for i, (p, b) in enumerate(zip(paths, bodies, strict=True))], DROP_SCHEMA)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        articles, rejected = ingest.folder_tables(spark, str(folder))
+        got, bad = sorted(articles.collect()), {tuple(r) for r in rejected.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(ingest.corpus_rows(drops).collect())
+    assert bad == {(r.path, r.reason) for r in ingest.rejected_files(drops).collect()} and len(bad) == 4

@@ -54,6 +54,7 @@ JOBS = {
     "validate_drops": ingest.validate_drops,
     "ingest_report": ingest.ingest_report,
     "ingest_corpus": ingest.ingest_corpus,
+    "ingest_folder": ingest.ingest_folder,
     "ingest_replace": ingest.ingest_replace,
     "browse_news": browse.browse_news,
     "search_pages": browse.search_pages,
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
 
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("root", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("root", help="folder holding the tables as <name>.parquet (ingest_folder: the CSV files)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from tidings.functions import csv
 from tidings.functions.text import title_of
 from tidings.session import fresh_dir, stored
+from tidings.sources.csv_files import LONG_RECORD, MISSING_COLUMNS, UNCLOSED_QUOTE, folder_records
 from tidings.sources.tables import csv_drops
 from tidings.sources.versioned import current_version, publish, read_current
 
 REQUIRED = ("category", "text")
-MISSING_COLUMNS = "missing category or text column"
-UNCLOSED_QUOTE = "unclosed quote"
-LONG_RECORD = "record longer than the header"
 OUTPUT_COLUMNS = ["row_id", "category", "text", "title", "views"]
 
 
@@ -110,12 +108,29 @@ def number_rows(recs: DataFrame, file_order: list[str], start: int = 0) -> DataF
 def corpus_rows(drops: DataFrame) -> DataFrame:
     """The article table built from all first deliveries: row_id, category, text, title,
     views."""
-    numbered = number_rows(stored(typed_records(loadable_drops(drops)), "records"), ["path"])
-    return numbered.select(
+    return _article_rows(stored(typed_records(loadable_drops(drops)), "records"))
+
+
+def _article_rows(recs: DataFrame) -> DataFrame:
+    return number_rows(recs, ["path"]).select(
         "row_id", "category", "text", title_of("text").alias("title"), "views"
     )
 
 
+def folder_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The article table built from the CSV files in `folder`, and the rejected files (path,
+    reason). Files may be of any size."""
+    recs = stored(folder_records(spark, folder), "records")
+    rejected = recs.filter(F.col("reason").isNotNull()).select("path", "reason")
+    loaded = recs.join(rejected.select("path"), "path", "left_anti").select(
+        "path",
+        "record_no",
+        *[csv.null_tokens_to_null(F.col(c)).alias(c) for c in REQUIRED],
+        csv.null_tokens_to_null(F.col("views")).try_cast("bigint").alias("views"),
+    )
+    return _article_rows(loaded), rejected
+
+
 def rejected_files(drops: DataFrame) -> DataFrame:
     """path, drop_id, reason for first deliveries that are rejected."""
     return loadable_drops(drops).filter(~F.col("valid")).select("path", "drop_id", "reason")
@@ -135,11 +150,23 @@ def load_corpus(
     there, and return its row count and column names; None means that nothing was read or
     changed. A load that stopped half-way left no complete table, so the next one does it all.
     Rejected files are listed at `rejected_dest`, before the articles appear."""
+    return _write_once(spark, lambda: (corpus_rows(drops), rejected_files(drops)), dest, rejected_dest)
+
+
+def load_folder(
+    spark: SparkSession, folder: str, dest: str, rejected_dest: str | None = None
+) -> tuple[int, list[str]] | None:
+    """As `load_corpus`, from the CSV files in a folder."""
+    return _write_once(spark, lambda: folder_tables(spark, folder), dest, rejected_dest)
+
+
+def _write_once(spark, build, dest, rejected_dest):
     if current_version(spark, dest):
         return None
+    rows, rejected = build()
     if rejected_dest:
-        publish(spark, rejected_files(drops), rejected_dest)
-    articles = spark.read.parquet(publish(spark, corpus_rows(drops), dest))
+        publish(spark, rejected, rejected_dest)
+    articles = spark.read.parquet(publish(spark, rows, dest))
     return articles.count(), articles.columns
 
 
@@ -193,3 +220,10 @@ def ingest_replace(spark: SparkSession, root: str, dest: str | None = None) -> D
     target = dest or fresh_dir(spark, "articles_versions")
     publish(spark, corpus_rows(csv_drops(spark, root)), target)
     return read_current(spark, target)
+
+
+def ingest_folder(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Load the CSV files in `folder` into a new article table (written once) and return it."""
+    target = dest or fresh_dir(spark, "articles")
+    load_folder(spark, folder, target, target + "_rejected")
+    return read_current(spark, target)
