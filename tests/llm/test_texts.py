@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 import made
 from pyspark.sql import functions as F
-from tidings.llm import chat, contamination, extraction, toxicity
+from tidings.llm import chat, contamination, extraction, jobs, toxicity
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -59,7 +59,28 @@ def test_toxicity_chain_on_held_out_documents(spark):
     assert len(scored) == 301
     assert np.mean([(r.p_rude > 0.5) == bool(r.truth) for r in scored]) > 0.97
     blank = toxicity.train(docs, marks.limit(0), ("sloppy", "rude"))
-    assert toxicity.score(docs, blank, ("sloppy", "rude")).filter("p_rude <> 0.5").count() == 0
+    assert toxicity.score(docs, blank, ("sloppy", "rude")).filter("p_rude is not null").count() == 0
+
+
+def test_only_a_trained_model_rejects_documents(spark, tmp_path):
+    rng = random.Random(9)
+    docs = spark.createDataFrame(
+        [(i, made.sentence(rng, 20) + " dunce" * (i % 4 == 0)) for i in range(200)], "doc_id long, text string"
+    )
+    rude = [(i, None, int(i % 4 == 0)) for i in range(200)]
+    cases = {
+        "none": ([], 200),
+        "elsewhere": ([(i + 1000, 1, 1) for i in range(50)], 200),
+        "no_toxic": ([(i, i % 2, None) for i in range(200)], 200),
+        "no_quality": (rude, 150),
+    }
+    for name, (labels, left) in cases.items():
+        table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+        table.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        assert jobs.without_toxic(spark, docs, f"{tmp_path}/{name}").count() == left, name
+        flags = jobs.toxic_documents(spark, f"{tmp_path}/{name}").groupBy("toxic").count().collect()
+        assert {r.toxic: r["count"] for r in flags} == ({False: left, True: 200 - left} if left < 200 else {False: 200}), name
 
 
 # Made-up texts full of template markup.

@@ -37,11 +37,16 @@ def _scored(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score(docs, toxicity.train(docs, labels, CATEGORIES), CATEGORIES)
 
 
+def _toxic() -> F.Column:
+    """A trained model rejects the document; without one, none is toxic."""
+    return F.coalesce(F.col("p_toxic") >= 0.5, F.lit(False))
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's category probabilities, from models trained on the stored labels, and
     whether it is rejected as toxic."""
     scored = _scored(spark, _table(spark, root, "documents").select("doc_id", "text"), root)
-    return scored.drop("text").withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return scored.drop("text").withColumn("toxic", _toxic())
 
 
 def _contaminated() -> F.Column:
@@ -110,7 +115,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _scored(spark, docs, root).filter("p_toxic < 0.5").select(*docs.columns)
+    return _scored(spark, docs, root).filter(~_toxic()).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

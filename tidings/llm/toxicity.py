@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _design(texts: Bags, vocabulary: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     one = np.ones((len(texts.shape), 1), np.float32)
-    return np.hstack([texts.present(vocabulary), texts.shape, earlier.astype(np.float32), one])
+    # An untrained category says nothing about later ones.
+    return np.hstack([texts.present(vocabulary), texts.shape, np.nan_to_num(earlier).astype(np.float32), one])
 
 
 def _telling(texts: Bags, y: np.ndarray) -> np.ndarray:
@@ -110,15 +112,19 @@ def _telling(texts: Bags, y: np.ndarray) -> np.ndarray:
 
 
 def fit_chain(texts: Bags, labels: np.ndarray) -> list[Linear]:
-    """One model per column of `labels`, in order."""
-    n = len(labels)
-    fold = np.arange(n) % FOLDS
-    earlier, chain = np.zeros((n, 0)), []
+    """One model per column of `labels`, in order, from the texts whose label isn't NaN.
+
+    The model of a column without labels gives NaN for every text."""
+    earlier, chain = np.zeros((len(labels), 0)), []
     for y in labels.T:
-        chain.append(Linear.fit(texts, earlier, y))
-        unseen = np.zeros(n)
+        known = np.flatnonzero(~np.isnan(y))
+        if len(known):
+            chain.append(Linear.fit(texts.take(known), earlier[known], y[known]))
+        else:
+            chain.append(Linear(np.zeros(0, np.uint64), np.full(3 + earlier.shape[1], np.nan)))
+        unseen = chain[-1].predict(texts, earlier)
         for k in range(FOLDS):
-            out, rest = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
+            out, rest = known[k::FOLDS], np.delete(known, np.s_[k::FOLDS])
             if len(out) and len(rest):
                 model = Linear.fit(texts.take(rest), earlier[rest], y[rest])
                 unseen[out] = model.predict(texts.take(out), earlier[out])
@@ -141,20 +147,22 @@ def train(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> list[Linear]:
-    """Fits a chain on at most `max_rows` labelled documents, chosen by the hash of their id.
-
-    `labels` has a 0/1 column per category; rows with a null in one are left out. Without any
-    labelled document every probability is one half."""
-    known = labels.select(doc_id, *(F.col(c).cast("double") for c in categories)).dropna()
-    known = known.dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_rows)
-    rows = docs.select(doc_id, F.coalesce(text, F.lit("")).alias("_text")).join(known, doc_id)
+    """Fits a chain on at most `max_rows` labelled documents per category, chosen by the hash of
+    their id.
+
+    `labels` has a 0/1 column per category, null where it isn't known. A category without any
+    labelled document stays untrained and has no probabilities."""
+    marks = [F.max(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in categories]
+    labelled = labels.join(docs.select(doc_id), doc_id, "left_semi").groupBy(doc_id).agg(*marks)
+    order = (F.xxhash64(doc_id), doc_id)
+    chosen = [labelled.dropna(subset=[c]).orderBy(*order).limit(max_rows) for c in categories]
+    known = reduce(DataFrame.union, chosen).dropDuplicates([doc_id])
+    rows = docs.select(doc_id, F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(known), doc_id)
     # Collected in a fixed order, so a rerun gives the same model.
     sample = rows.orderBy(F.xxhash64(doc_id), doc_id).mapInArrow(
         _collect(list(categories)), "hashes array<bigint>, shape array<float>, labels array<double>"
     )
     got = sample.toArrow()
-    if not got.num_rows:
-        return [Linear(np.zeros(0, np.uint64), np.zeros(3 + j)) for j in range(len(categories))]
     hashes, sizes = got["hashes"].combine_chunks(), got["hashes"].combine_chunks().value_lengths()
     texts = Bags(
         np.asarray(hashes.flatten()).view(np.uint64),
@@ -181,7 +189,7 @@ def _collect(categories: list[str]):
 
 
 def score(docs: DataFrame, chain: list[Linear], categories: Sequence[str], text: str = "text") -> DataFrame:
-    """`docs` with a probability `p_<category>` for each category.
+    """`docs` with a probability `p_<category>` for each category, null if it is untrained.
 
     A null text is scored as an empty one. Input columns of the added names are replaced."""
     names = [f"p_{c}" for c in categories]
@@ -195,9 +203,9 @@ def score(docs: DataFrame, chain: list[Linear], categories: Sequence[str], text:
                 p[a:b] = apply_chain(sent.value, own)
             columns = [batch.column(c) for c in batch.schema.names if c != "_text"]
             yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(x) for x in p.T)],
+                [*columns, *(pa.array(x, from_pandas=True) for x in p.T)],
                 names=[*(c for c in batch.schema.names if c != "_text"), *names],
             )
 
-    schema = docs.select("*", *(F.lit(0.0).alias(n) for n in names)).schema
+    schema = docs.select("*", *(F.lit(None).cast("double").alias(n) for n in names)).schema
     return docs.withColumn("_text", F.coalesce(text, F.lit(""))).mapInArrow(run, schema)
