@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 import made
-from tidings.llm import line_copies, near_duplicates, passages
+from tidings.llm import jobs, line_copies, near_duplicates, passages
 from tidings.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,7 +79,7 @@ def test_lines_equal_brute_force(spark):
     assert line_copies.drop_repeated_lines(made.empty(spark)).count() == 0
 
 
-def groups(values):
+def groups(values, percent=85):
     """Shingle counts and smallest linked index by comparing every pair."""
     sets = []
     for t in values:
@@ -89,7 +89,7 @@ def groups(values):
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
+                if a and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     return [len(s) for s in sets], group
 
@@ -109,6 +109,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(made.empty(spark)).count() == 0
 
 
+def test_bands_bring_pairs_at_any_threshold_together():
+    for percent in range(10, 100):
+        bands, size = near_duplicates._layout(percent)
+        assert bands * size <= 2 * near_duplicates.PERMUTATIONS
+        assert (1 - (percent / 100) ** size) ** bands <= near_duplicates.MISSED
+
+
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    # Made-up texts: 13 changed last words leave 83 percent of the shingles in common, 20 leave 75.
+    base = [f"w{i}" for i in range(144)]
+    values = [" ".join([*base[: 144 - n], *(f"{n}x{i}" for i in range(n))]) for n in (0, 13, 20)]
+    assert groups(values)[1] == [0, 1, 2] and groups(values, 80)[1] == [0, 0, 2]
+    left = jobs.without_near_copies(spark, made.documents(spark, values), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 7]
+
+
 def test_blocks_of_a_large_bucket_miss_no_pair(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     test_near_duplicates_equal_brute_force(spark)

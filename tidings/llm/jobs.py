@@ -119,8 +119,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group."""
-    return near_duplicates.near_duplicates(docs).filter("kept").select(*docs.columns)
+    """Keeps the document with the smallest id of every group; copies share four fifths or more."""
+    return near_duplicates.near_duplicates(docs, percent=80).filter("kept").select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ Every link is confirmed on the full shingle sets. Documents with equal sets are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,10 @@ from tidings.llm import words as W
 from tidings.llm.components import components
 from tidings.llm.storage import stored
 
-#: Two values per permutation and seven values per band: of the pairs with a similarity of 0.85,
-#: two in a million share none of the bands.
-BANDS, ROWS, PERMUTATIONS = 34, 7, 119
+#: Each gives two signature values.
+PERMUTATIONS = 119
+#: The share of pairs just at the threshold that may have none of the bands in common.
+MISSED = 2e-6
 #: How far a signature's estimate may fall short of the threshold: over four standard deviations.
 MARGIN = 0.10
 #: Bucket members compared at once.
@@ -64,10 +66,21 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bands(signatures: np.ndarray) -> np.ndarray:
-    rows = signatures.reshape(len(signatures), BANDS, ROWS).astype(np.uint64)
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
-    for j in range(ROWS):
+def _layout(percent: int) -> tuple[int, int]:
+    """Number of bands and values per band: the longest bands, which bring the fewest other pairs
+    together, of which a signature has enough to miss no more than MISSED."""
+    for rows in range(2 * PERMUTATIONS, 0, -1):
+        apart = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log(apart)) if 0 < apart < 1 else 1 if apart == 0 else math.inf
+        if bands * rows <= 2 * PERMUTATIONS:
+            return bands, rows
+    return 2 * PERMUTATIONS, 1
+
+
+def _bands(signatures: np.ndarray, bands: int, size: int) -> np.ndarray:
+    rows = signatures[:, : bands * size].reshape(len(signatures), bands, size).astype(np.uint64)
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(signatures), 1))
+    for j in range(size):
         keys = W.mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, j])
     return keys.view(np.int64)
 
@@ -80,7 +93,7 @@ def _texts(batch: pa.RecordBatch, size: int):
         yield a, b, hashes, n
 
 
-def _sign(size: int):
+def _sign(size: int, layout: tuple[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, hashes, n in _texts(batch, size):
@@ -96,7 +109,7 @@ def _sign(size: int):
                 if len(full):
                     signatures = _signatures(hashes, (ends - n)[full])
                     low = signatures.astype(np.uint8)
-                    for i, keys, row in zip(full.tolist(), _bands(signatures), low, strict=True):
+                    for i, keys, row in zip(full.tolist(), _bands(signatures, *layout), low, strict=True):
                         bands[i], sketch[i] = keys, row.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -238,7 +251,7 @@ def near_duplicates(
     linked with nothing. Rows with equal ids count as one document; rows without an id are kept."""
     docs = docs.drop(*ADDED)
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    signed = stored(texts.mapInArrow(_sign(shingle), SIGNED), "signatures")
+    signed = stored(texts.mapInArrow(_sign(shingle, _layout(percent)), SIGNED), "signatures")
     sets = ["n_shingles", "set1", "set2"]
     full = signed.filter("n_shingles > 0 and id is not null")
     first = full.groupBy(*sets).agg(F.min("id").alias("id"))
