@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 import made
 from pyspark.sql import functions as F
 from tidings.llm import chat, contamination, extraction, jobs, toxicity
+from tidings.llm.html_blocks import blocks
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -140,3 +141,21 @@ def test_article_text_of_held_out_pages(spark):
     assert np.mean([r.text == r.want for r in found if r.page_id < 150]) == 1
     assert np.mean([r.text == r.want for r in found if r.page_id >= 150]) > 0.9
     assert extraction.extract_text(pages.limit(0), extraction.train_labeller(pages.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize(
+    "skipped",
+    [
+        '<svg class="i"/>',
+        "<svg/>",
+        '<svg\naria-label="a > b" />',
+        "<svg-icon></svg-icon>",
+        "<select-box></select-box>",
+        '<svg aria-label="/>"><text>drawn</text></svg>',
+        "<svg><path d='M0'/><text>drawn</text></svg>",
+        "<SCRIPT src='a'>drawn</script>",
+        "<select><option>drawn</select>",
+    ],
+)
+def test_only_the_skipped_element_itself_is_left_out(skipped):
+    assert [b.text for b in blocks(f"<p>one</p>{skipped}<p>two</p><svg></svg><p>three</p>")] == ["one", "two", "three"]
