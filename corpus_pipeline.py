@@ -14,7 +14,7 @@ STAGES = [
     ("keep one of near copies", jobs.without_near_copies),
     ("drop documents holding test items", jobs.without_test_items),
     ("mix sources", jobs.with_mixed_sources),
-    ("write token files", jobs.as_token_files),
+    ("write token files", jobs.as_shuffled_token_files),
 ]
 
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import made
 from pyspark.sql import functions as F
-from tidings.llm import mixing, rans, search, token_files
+from tidings.llm import jobs, mixing, rans, search, token_files
 from tidings.session import fresh_dir
 
 
@@ -75,3 +75,13 @@ def test_mixing_reaches_target_shares_and_repeats_itself(spark):
     mean = 8000 * 0.5 / 1500
     assert twice == pytest.approx(np.exp(-mean) * mean**2 / 2, abs=0.04)
     assert mixing.mix_sources(made.empty(spark)).count() == 0
+
+
+def test_token_files_keep_the_random_order_of_mixed_documents(spark):
+    rows = [(i, f"text {i}", "small" if i < 100 else "big") for i in range(600)]
+    docs = spark.createDataFrame([(i, t * (1 if s == "small" else 50), s) for i, t, s in rows], "doc_id long, text string, source string")
+    mixed = jobs.with_mixed_sources(spark, docs, "")
+    ids = [r.doc_id for r in jobs.as_shuffled_token_files(spark, mixed, "").orderBy("start").collect()]
+    assert ids == [r.doc_id for r in mixed.orderBy(mixing.shuffled()).collect()]
+    assert len(ids) > len(set(ids)) and ids != sorted(ids)
+    assert sum(a == b for a, b in zip(ids, ids[1:], strict=False)) < (len(ids) - len(set(ids))) / 4

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import (
@@ -37,7 +37,7 @@ def _scored(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score(docs, toxicity.train(docs, labels, CATEGORIES), CATEGORIES)
 
 
-def _toxic() -> F.Column:
+def _toxic() -> Column:
     """A trained model rejects the document; without one, none is toxic."""
     return F.coalesce(F.col("p_toxic") >= 0.5, F.lit(False))
 
@@ -49,7 +49,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return scored.drop("text").withColumn("toxic", _toxic())
 
 
-def _contaminated() -> F.Column:
+def _contaminated() -> Column:
     """A twentieth of the words or more lie in test passages."""
     n_hit = contamination.hit_words()
     return (n_hit > 0) & (20 * n_hit >= F.col("n_words"))
@@ -129,12 +129,20 @@ def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Repetitions are told apart by `copy`, which also gives each its own place in the order."""
+    return mixing.mix_sources(docs)
 
 
-def as_token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files in a new folder of the shared one, and per document what they hold. The
-    tokenizer lies in the folder TOKENIZER_DIR."""
+def as_token_files(spark: SparkSession, docs: DataFrame, root: str, order: Column | None = None) -> DataFrame:
+    """Token files in a new folder of the shared one, by document id or in another order, and per
+    document what they hold. The tokenizer lies in the folder TOKENIZER_DIR."""
     path = fresh_dir(spark, "token_files")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs, path, tokenizer, order=order)
     return token_files.read_token_files(spark, path)
+
+
+def as_shuffled_token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Token files of mixed documents in their random order, so that training can read them as
+    they are."""
+    return as_token_files(spark, docs, root, mixing.shuffled())

@@ -24,6 +24,11 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) * F.lit(2.0**-53)
 
 
+def shuffled(seed: int = 17, doc_id: str = "doc_id") -> Column:
+    """The place of a mixed row in the random order fixed by `seed`."""
+    return F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col(COPY))
+
+
 def _cumulative(rate: Column) -> Column:
     """Poisson probabilities of at most 0, 1, 2, ... for a mean of `rate`, until the rest is
     below what a double can tell from 1. Summed over logarithms, so no rate underflows."""
@@ -104,9 +109,8 @@ def mix_sources(
         .withColumn(COPY, F.explode(F.sequence(F.lit(1), F.col("_n"))))
         .select(*docs.columns, COPY)
     )
-    place = F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col(COPY))
     return (
-        copies.withColumn("_place", place)
+        copies.withColumn("_place", shuffled(seed, doc_id))
         .repartition("_place")
         .sortWithinPartitions("_place", doc_id, COPY)
         .drop("_place")

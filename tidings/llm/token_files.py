@@ -1,6 +1,6 @@
-"""Token ids of a corpus in entropy-coded files, in ascending document order.
+"""Token ids of a corpus in entropy-coded files, in ascending document order or any other.
 
-Documents are dealt out by ranges of their id, encoded, and packed into blocks of whole
+Documents are dealt out by ranges of that order, encoded, and packed into blocks of whole
 documents. One table of frequencies, counted over all ids, serves every block; each block is an
 independent coded stream with checkpoints and a checksum (`rans`), so any number of readers can
 decode any part. The files are Parquet: one row per block with its documents and their sizes,
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.llm import rans, tokens
@@ -133,17 +133,21 @@ def write_token_files(
     end_id: int = 2,
     doc_id: str = "doc_id",
     text: str = "text",
+    order: Column | None = None,
 ) -> None:
     """Writes every document's ids, then `end_id`, to `path`/blocks and `path`/table.
 
-    A null text is empty and gives `end_id` alone. Repeated ids stand next to each other in any
-    order; documents without an id come first. An empty table gives files without blocks."""
+    Documents stand in ascending `order`, by default that of their ids: then repeated ids are next
+    to each other and documents without an id come first. A null text is empty and gives `end_id`
+    alone. An empty table gives files without blocks."""
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(tokens.load(tokenizer_path))
+    own = F.col(doc_id).cast("bigint")
     ordered = (
-        docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        docs.select(own.alias("doc_id"), F.col(text).alias("text"), (own if order is None else order).alias("place"))
+        .repartitionByRange("place")
+        .sortWithinPartitions("place")
+        .select("doc_id", "text")
     )
     packed = stored(ordered.mapInArrow(_packer(tokenizer, end_id), PACKED), "token_ids")
     counts = packed.select("n_ids", "ids").mapInArrow(_count, "id bigint, n bigint")
