@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from math import comb
 
 import made
 from tidings.llm import jobs, line_copies, near_duplicates, passages
@@ -116,6 +117,14 @@ def test_bands_bring_pairs_at_any_threshold_together():
         assert (1 - (percent / 100) ** size) ** bands <= near_duplicates.MISSED
 
 
+def test_signatures_rule_out_few_pairs_at_the_threshold():
+    n = 2 * near_duplicates.PERMUTATIONS
+    for percent in (70, 80, 85, 90):
+        equal, least = percent / 100, near_duplicates._least(percent)
+        below = (comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in range(n + 1) if k / n < least)
+        assert sum(below) < 3e-6
+
+
 def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
     # Made-up texts: 13 changed last words leave 83 percent of the shingles in common, 20 leave 75.
     base = [f"w{i}" for i in range(144)]

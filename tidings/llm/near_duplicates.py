@@ -29,8 +29,8 @@ from tidings.llm.storage import stored
 PERMUTATIONS = 119
 #: The share of pairs just at the threshold that may have none of the bands in common.
 MISSED = 2e-6
-#: How far a signature's estimate may fall short of the threshold: over four standard deviations.
-MARGIN = 0.10
+#: How far a signature's estimate may fall short of the threshold, in standard deviations.
+MARGIN = 5.2
 #: Bucket members compared at once.
 BLOCK = 1024
 
@@ -77,6 +77,12 @@ def _layout(percent: int) -> tuple[int, int]:
     return 2 * PERMUTATIONS, 1
 
 
+def _least(percent: int) -> float:
+    """The lowest estimate of a signature that doesn't rule a pair out: 0.73 for 85 percent."""
+    share = percent / 100
+    return share - MARGIN * math.sqrt(share * (1 - share) / (2 * PERMUTATIONS))
+
+
 def _bands(signatures: np.ndarray, bands: int, size: int) -> np.ndarray:
     rows = signatures[:, : bands * size].reshape(len(signatures), bands, size).astype(np.uint64)
     keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(signatures), 1))
@@ -272,7 +278,7 @@ def near_duplicates(
     links = stored(confirmed(_hubs(buckets)), "links")
     joined = components(links)
     sketches = signed.select("id", "bands", "sketch").dropDuplicates(["id"])
-    more = confirmed(_apart(buckets, joined, sketches, percent / 100 - MARGIN))
+    more = confirmed(_apart(buckets, joined, sketches, _least(percent)))
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = first.withColumnRenamed("id", "first").join(joined, F.col("first") == joined["id"], "left")
