@@ -47,11 +47,11 @@ def test_top_k_equals_brute_force(spark):
     vectors = {i: rng.integers(-3, 4, 4) / 2 for i in range(300)}
     vectors |= {i: vectors[0] for i in range(300, 340)}  # ties
     rows = [(i, v.tolist()) for i, v in vectors.items()]
-    odd = [(900, None), (901, [1.0, None, 0.0, 0.0]), (902, [float("nan")] * 4), (903, [float("inf")] * 4), (904, [1.0])]
+    odd = [(900, None), (901, [1.0, None, 0.0, 0.0]), (902, [float("nan")] * 4), (903, [float("inf")] * 4), (904, [1.0]), (905, []), (906, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").repartition(3)
-    whole = {i: np.floor(1024 * v) for i, v in vectors.items()} | {904: np.array([1024.0])}
+    whole = {i: np.floor(1024 * v) for i, v in vectors.items()} | {904: np.array([1024.0]), 905: np.zeros(0), 906: np.zeros(0)}
     want = []
-    for q in [i for i in whole if i % 50 == 0 or i == 904]:
+    for q in [i for i in whole if i % 50 == 0 or i >= 904]:
         scored = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(scored[:10])]
     queries = table.filter("vec_id % 50 = 0 or vec_id > 900")
@@ -85,3 +85,9 @@ def test_token_files_keep_the_random_order_of_mixed_documents(spark):
     assert ids == [r.doc_id for r in mixed.orderBy(mixing.shuffled()).collect()]
     assert len(ids) > len(set(ids)) and ids != sorted(ids)
     assert sum(a == b for a, b in zip(ids, ids[1:], strict=False)) < (len(ids) - len(set(ids))) / 4
+
+
+def test_documents_without_an_id_come_first_in_token_files(spark):
+    docs = spark.createDataFrame([(5, "b"), (None, "a"), (2, None), (None, "c")], "doc_id long, text string")
+    rows = jobs.as_token_files(spark, docs, "").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, 2, 5]

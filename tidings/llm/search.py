@@ -37,7 +37,7 @@ def quantised(vectors: DataFrame, vec_id: str, vector: str, scale: int) -> DataF
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), size)
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

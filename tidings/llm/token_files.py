@@ -42,23 +42,27 @@ def _packer(tokenizer, end_id: int):
         doc_ids, sizes, ids, held = [], [], [], 0
 
         def pack() -> pa.RecordBatch:
-            row = [part, block, np.concatenate(doc_ids), np.concatenate(sizes), held, b"".join(ids)]
-            types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.binary()]
+            names = pa.concat_arrays(doc_ids)
+            names = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
+            row = [part, block, np.concatenate(sizes), held, b"".join(ids)]
+            types = [pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.binary()]
+            columns = [pa.array([v], t) for v, t in zip(row, types, strict=True)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(row, types, strict=True)],
+                [*columns[:2], names, *columns[2:]],
                 names=["part", "block", "doc_ids", "sizes", "n_ids", "ids"],
             )
 
         for batch in batches:
             run_ids, counts = tokens.encoder(content).encode(batch.column(1))
             run_ids, counts = tokens.with_end(run_ids, counts, end_id)
-            names = np.asarray(batch.column(0))
+            names = batch.column(0)
             ends = np.append(0, np.cumsum(counts))
             a = 0
             while a < len(names):
                 b = int(np.searchsorted(ends, ends[a] + BLOCK_IDS - held, "left"))
                 b = min(max(b, a + 1), len(names))
-                doc_ids.append(names[a:b])
+                # A copy, which doesn't hold on to the batch's texts.
+                doc_ids.append(names.take(pa.array(np.arange(a, b))))
                 sizes.append(counts[a:b])
                 ids.append(run_ids[ends[a] : ends[b]].astype(kind).tobytes())
                 held += int(ends[b] - ends[a])
