@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import (
+    clustering,
     contamination,
     extraction,
+    licenses,
     line_copies,
     mixing,
     near_duplicates,
@@ -21,6 +23,7 @@ from tidings.llm import (
     search,
     token_files,
     toxicity,
+    whitening,
 )
 from tidings.session import fresh_dir
 
@@ -114,6 +117,51 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, root, "documents"))
 
 
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses each document names, where it states one, and how sure that is."""
+    found = licenses.find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    starts = F.transform("phrases", lambda p: p["start"])
+    stated = F.transform("phrases", lambda p: p["label"])
+    named = F.transform("licenses", lambda x: x["label"])
+    sure = F.transform(F.concat("phrases", "licenses"), lambda x: x["sure"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).cast("bigint").alias("first_word"),
+        F.array_max(starts).cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(stated)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(stated, named)), ",").alias("labels"),
+        F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster after five rounds, its distance and how tight the clusters are."""
+    found = clustering.with_inertia(*clustering.cluster(_table(spark, root, "embeddings")))
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the leading principal components, a row per component, and how well the
+    whitening fits."""
+    vectors = _table(spark, root, "embeddings")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return found.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return _scored(spark, docs, root).filter(~_toxic()).select(*docs.columns)
 
