@@ -3,7 +3,9 @@
 import csv
 import datetime as dt
 import io
+import random
 import tempfile
+import time
 from pathlib import Path
 
 import duckdb
@@ -137,17 +139,26 @@ def test_quotes_are_read_as_python_reads_them(spark):
     assert got == want
 
 
-def test_files_that_would_lose_data_are_rejected(spark):
+def test_only_the_header_rejects_a_delivery(spark):
     drops = deliveries(
-        spark, ['category,text\na,"b\nc,d\n', "category,text\na,b,c\n", "category,text\na,b\n", "", "text\nx\n"]
+        spark, ['category,text\na,"b\nc,d\n', "category,text\na,b,c\n", "\r\n\ncategory,text\na,b\n", "", "text\nx\n"]
     )
     got = {r.drop_id: r.reason for r in ingest.rejected_files(drops).collect()}
-    assert got == {
-        0: ingest.UNCLOSED_QUOTE,
-        1: ingest.LONG_RECORD,
-        3: ingest.MISSING_COLUMNS,
-        4: ingest.MISSING_COLUMNS,
-    }
+    assert got == {3: ingest.MISSING_COLUMNS, 4: ingest.MISSING_COLUMNS}
+    rows = ingest.corpus_rows(drops).orderBy("row_id").collect()
+    assert [(r.category, r.text) for r in rows] == [("a", "b\nc,d"), ("a", "b"), ("a", "b")]
+
+
+def test_loading_time_grows_with_the_file(spark):
+    def seconds(n):
+        body = "category,text\n" + "".join(f'tech,"report {i}, part ""{i % 9}"""\n' for i in range(n))
+        drops = deliveries(spark, [body])
+        start = time.perf_counter()
+        assert ingest.typed_records(ingest.loadable_drops(drops)).agg(F.sum(F.length("text"))).first()[0] > 10 * n
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(100_000) < 6 * seconds(25_000) + 2
 
 
 def test_validation_reports_every_delivery(spark, drops):
@@ -170,22 +181,62 @@ def test_rows_are_numbered_over_many_files(spark):
     assert got == list(enumerate(texts, start=1))
 
 
-@pytest.mark.parametrize("split_bytes", [24, 1 << 27])
-def test_folder_of_files_loads_like_deliveries(spark, split_bytes):
-    header = "category,text,views\n"
-    bodies = [header + body for body in QUOTED] + ["\n", "text\nx\n", 'text,category\nx,"y\n', "text,category\na\rb,c,d", "text,category\na\rb,NA\n"]
+def python_load(files):
+    """What Python's parser makes of files given in order: article rows, and reasons by path."""
+    rows, bad = [], {}
+    for path, body in sorted(files.items(), key=lambda f: f[0].encode()):
+        end = "\udcff"
+        # A carriage return inside a line is an ordinary character, and a mark shows an open quote.
+        lines = [line[:-1].replace("\r", "\udc0d") + line[-1:] + "\n" for line in body.removesuffix("\n").split("\n")]
+        records = [[f.replace("\udc0d", "\r") for f in r] for r in csv.reader([*lines, end]) if r]
+        unclosed = records[-1] != [end]
+        header, data = (records[0], records[1:-1]) if len(records) > 1 else ([], [])
+        if not {"category", "text"} <= set(header):
+            bad[path] = "missing category or text column"
+        elif unclosed:
+            bad[path] = "unclosed quote"
+        elif max(map(len, data), default=0) > len(header):
+            bad[path] = "record longer than the header"
+        else:
+            rows += [[as_value(dict(zip(header, r, strict=False)).get(c)) for c in ("category", "text")] for r in data]
+    return [(i, *r) for i, r in enumerate(rows, start=1)], bad
+
+
+def folder_load(spark, files, split_bytes):
     folder = Path(tempfile.mkdtemp(prefix="tidings-test-"))
-    paths = [f"in/{'+ é%20'[i % 6]}{i:02}.csv" for i in range(len(bodies))]
-    for path, body in zip(paths, bodies, strict=True):
+    for path, body in files.items():
         (folder / path).parent.mkdir(exist_ok=True)
         (folder / path).write_bytes(body.encode())
-    drops = spark.createDataFrame([(i, p, T0, b) for i, (p, b) in enumerate(zip(paths, bodies, strict=True))], DROP_SCHEMA)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     try:
         articles, rejected = ingest.folder_tables(spark, str(folder))
-        got, bad = sorted(articles.collect()), {tuple(r) for r in rejected.collect()}
+        rows = [(r.row_id, r.category, r.text) for r in articles.orderBy("row_id").collect()]
+        return rows, {r.path: r.reason for r in rejected.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert got == sorted(ingest.corpus_rows(drops).collect())
-    assert bad == {(r.path, r.reason) for r in ingest.rejected_files(drops).collect()} and len(bad) == 4
+
+
+@pytest.mark.parametrize("split_bytes", [24, 1 << 27])
+def test_folder_of_files_loads_as_python_reads_it(spark, split_bytes):
+    header = "category,text,views\n"
+    bodies = [header + body for body in QUOTED]
+    bodies += ["\n", "text\nx\n", 'text,category\nx,"y\n', "text,category\na\rb,c,d", "text,category\na\rb,NA\n", "text,category"]
+    files = {f"in/{'+ é%20'[i % 6]}{i:02}.csv": body for i, body in enumerate(bodies)}
+    want = python_load(files)
+    assert len(want[1]) == 4
+    assert folder_load(spark, files, split_bytes) == want
+
+
+def test_one_large_file_is_cut_right_wherever_it_is_split(spark):
+    rng = random.Random(6)
+    parts = ['"a"', '""', '"', ",", "\n", "\r\n", "x", "long words ", '"",\n"', "\n\n"]
+
+    def text():
+        return "".join(rng.choices(parts, k=rng.randint(0, 12)))
+
+    rows = [[text(), text()] for _ in range(400)] + [["tech", text() * 60]]
+    body = write_csv(rows, ["category", "text"])
+    bare = "category,text\n" + "".join(f'a{rng.choice(parts[:3])},"b{chr(10) * rng.randint(0, 9)}"\n' for _ in range(200))
+    files = {"in/a.csv": body, "in/b.csv": bare.replace('a",', "a,").replace('a"a",', "a,")}
+    assert folder_load(spark, files, 200) == python_load(files)

@@ -21,7 +21,8 @@ _OPEN = r'"(?:[^"]++|"")*+\z'
 _ANY_FIELD = f"(?:{_FIELD}|{_OPEN})"
 # One record with its line end: CRLF, LF or the end of the text.
 RECORD = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+" + r"(?:\r?\n|\r?\z)"
-CLOSED_RECORD = f"^{_FIELD}(?:,{_FIELD})*+" + r"\z"
+# The first record that isn't a blank line, without its line end.
+FIRST_RECORD = r"(?!\r?\n|\r?\z)" + f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 # Each field of one record after a comma is put in front of the record, captured in group 1.
 # Every match starts with its comma, so no match is empty and no separator is skipped.
 FIELD_AFTER_COMMA = f",({_ANY_FIELD})"
@@ -60,9 +61,9 @@ def records(body: Column | str) -> Column:
     return F.filter(stripped, lambda r: r != F.lit(""))
 
 
-def unclosed(record: Column) -> Column:
-    """Whether a quote opens in a record and never closes; only a text's last record can."""
-    return ~record.rlike(CLOSED_RECORD)
+def first_record(body: Column | str) -> Column:
+    """The header of a CSV text; null if there is none."""
+    return F.regexp_substr(col_of(body), F.lit(FIRST_RECORD))
 
 
 def unquote(field: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Each delivery is a row of `csv_drops` holding one whole file. A path delivered more than once
 loads once, from its first delivery (earliest arrived, then smallest drop_id), chosen before any
-text is parsed. Rejected whole are files whose header lacks a field named exactly `category` or
-`text`, and files that would lose data: an unclosed quote, or a record longer than the header.
+text is parsed. Files whose header lacks a field named exactly `category` or `text` are rejected
+whole; fields are found by their header's name, and those past the header are left out. A folder of
+files is stricter: a file with an unclosed quote or a record longer than its header is rejected too.
 Records are parsed once, stored, and numbered 1..N by file path (binary order) and position in
 the file: files are put in order in blocks, and only the blocks' totals are added up in one task."""
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tidings.functions import csv
 from tidings.functions.text import title_of
 from tidings.session import fresh_dir, stored
-from tidings.sources.csv_files import LONG_RECORD, MISSING_COLUMNS, UNCLOSED_QUOTE, folder_records
+from tidings.sources.csv_files import MISSING_COLUMNS, folder_records
 from tidings.sources.tables import csv_drops
 from tidings.sources.versioned import current_version, publish, read_current
 
@@ -31,30 +32,21 @@ def first_deliveries(drops: DataFrame) -> DataFrame:
 
 def parsed_drops(drops: DataFrame) -> DataFrame:
     """drop_id, path, arrived, header, data (data records as field arrays), valid, reason for
-    every delivery."""
-    # The records are cut once per body and referred to by name below.
-    cut = drops.withColumn("_records", csv.records("body"))
-    last = F.try_element_at("_records", F.lit(-1))
-    rows = cut.withColumn("_open", F.coalesce(csv.unclosed(last), F.lit(False))).withColumn(
-        "_rows", F.transform("_records", csv.fields)
-    )
-    header = F.coalesce(F.try_element_at("_rows", F.lit(1)), F.array().cast("array<string>"))
-    split = rows.select(
+    every delivery. Only the header decides whether a file is valid, and it is read on its own, so
+    that checking files doesn't parse them. An unclosed quote takes the rest of its file."""
+    header = csv.fields(csv.first_record("body"))
+    checked = drops.withColumn("header", F.coalesce(header, F.array().cast("array<string>")))
+    named = F.array_contains("header", REQUIRED[0]) & F.array_contains("header", REQUIRED[1])
+    data = csv.records("body")
+    return checked.select(
         "drop_id",
         "path",
         "arrived",
-        "_open",
-        header.alias("header"),
-        F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0))).alias("data"),
-    )
-    named = F.array_contains("header", REQUIRED[0]) & F.array_contains("header", REQUIRED[1])
-    reason = (
-        F.when(~named, F.lit(MISSING_COLUMNS))
-        .when(F.col("_open"), F.lit(UNCLOSED_QUOTE))
-        .when(F.exists("data", lambda r: F.size(r) > F.size("header")), F.lit(LONG_RECORD))
+        "header",
+        F.transform(F.slice(data, 2, 1 << 30), csv.fields).alias("data"),
+        named.alias("valid"),
+        F.when(~named, F.lit(MISSING_COLUMNS)).alias("reason"),
     )
-    checked = split.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    return checked.drop("_open")
 
 
 def loadable_drops(drops: DataFrame) -> DataFrame:
@@ -65,6 +57,7 @@ def loadable_drops(drops: DataFrame) -> DataFrame:
 def typed_records(checked: DataFrame) -> DataFrame:
     """drop_id, path, arrived, record_no, category, text, views for every record of valid
     drops."""
+
     def column(name: str) -> Column:
         pos = F.array_position(F.col("header"), name)
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
@@ -120,15 +113,15 @@ def _article_rows(recs: DataFrame) -> DataFrame:
 def folder_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The article table built from the CSV files in `folder`, and the rejected files (path,
     reason). Files may be of any size."""
-    recs = stored(folder_records(spark, folder), "records")
-    rejected = recs.filter(F.col("reason").isNotNull()).select("path", "reason")
-    loaded = recs.join(rejected.select("path"), "path", "left_anti").select(
-        "path",
-        "record_no",
-        *[csv.null_tokens_to_null(F.col(c)).alias(c) for c in REQUIRED],
-        csv.null_tokens_to_null(F.col("views")).try_cast("bigint").alias("views"),
+    records, rejected = folder_records(spark, folder)
+
+    def column(name: str) -> Column:
+        return csv.null_tokens_to_null(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    loaded = records.join(rejected.select("path"), "path", "left_anti").select(
+        "path", "record_no", *[column(c).alias(c) for c in REQUIRED], column("views").try_cast("bigint").alias("views")
     )
-    return _article_rows(loaded), rejected
+    return _article_rows(stored(loaded, "records")), rejected
 
 
 def rejected_files(drops: DataFrame) -> DataFrame:
