@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, browse, corpus, ingest, learn, questions, replies, responses, traffic
+from tidings.plans import answers, browse, corpus, history, ingest, learn, questions, replies, responses, suggest, traffic
 from tidings.streaming import answers as stream_answers
 from tidings.streaming import ingest as stream_ingest
 from tidings.streaming import traffic as stream_traffic
@@ -75,6 +75,8 @@ JOBS = {
     "impute_category": learn.impute_category,
     "learn_question_category": learn.learn_question_category,
     "semantic_search": learn.semantic_search,
+    "suggest_keywords": suggest.suggest_keywords,
+    "answers_at_time": history.answers_at_time,
 }
 
 
