@@ -9,7 +9,9 @@ from __future__ import annotations
 import argparse
 
 from tidings.plans import answers, browse, corpus, history, ingest, learn, questions, replies, responses, suggest, traffic
+from tidings.streaming import alerts as stream_alerts
 from tidings.streaming import answers as stream_answers
+from tidings.streaming import index as stream_index
 from tidings.streaming import ingest as stream_ingest
 from tidings.streaming import traffic as stream_traffic
 
@@ -77,6 +79,8 @@ JOBS = {
     "semantic_search": learn.semantic_search,
     "suggest_keywords": suggest.suggest_keywords,
     "answers_at_time": history.answers_at_time,
+    "keyword_alerts": stream_alerts.keyword_alerts,
+    "grow_index": stream_index.grow_index,
 }
 
 

@@ -84,7 +84,7 @@ class CorpusIndex:
             # first. Large corpora already scan in many splits and skip this shuffle.
             texts = texts.repartition(parallelism)
         self.docs = texts.select("row_id", fold_ascii("text").alias("folded"))
-        self._postings: dict[int, DataFrame] = {}
+        self.added: list[str] = []
 
     @cached_property
     def folder(self) -> str:
@@ -93,8 +93,13 @@ class CorpusIndex:
         self.save(path)
         return path
 
+    @property
+    def folders(self) -> list[str]:
+        """The parts of the index; `added` ones hold articles that came later."""
+        return [self.folder, *self.added]
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.articles.sparkSession.read.schema(schema).parquet(f"{self.folder}/{table}")
+        return self.articles.sparkSession.read.schema(schema).parquet(*[f"{f}/{table}" for f in self.folders])
 
     @property
     def doc_runs(self) -> DataFrame:
@@ -103,7 +108,9 @@ class CorpusIndex:
 
     @property
     def _newest(self) -> DataFrame:
-        return self._read("newest", "run STRING, row_id BIGINT, rank BIGINT")
+        listed = self._read("newest", "run STRING, row_id BIGINT, rank BIGINT")
+        # An article among the newest of all parts is among the newest of its own.
+        return top_per_key(listed, ["run"], LISTED) if self.added else listed
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -141,19 +148,27 @@ class CorpusIndex:
 
     def save(self, path: str) -> None:
         """Write the index (the runs of each article and the newest articles per run) under
-        `path`. The texts are cut once; every later search reads the stored runs."""
+        `path`, a new folder. The texts are cut once; every later search reads the stored runs."""
         runs = F.array_distinct(F.regexp_extract_all("folded", F.lit(WORD_RUN), 0))
         self.docs.select("row_id", F.explode(runs).alias("run")).write.parquet(f"{path}/article_runs")
         cut = self.articles.sparkSession.read.schema("row_id BIGINT, run STRING").parquet(f"{path}/article_runs")
         top_per_key(cut, ["run"], LISTED).write.parquet(f"{path}/newest")
 
     @classmethod
-    def load(cls, articles: DataFrame, path: str, id_col: str = "row_id", text_col: str = "text") -> CorpusIndex:
-        """An index over `articles` read from a folder written by `save` for the same articles."""
-        index = cls(articles, id_col, text_col)
-        index.folder = path
+    def load(cls, articles: DataFrame, path: str, *added: str) -> CorpusIndex:
+        """An index over `articles` read from folders written by `save` for parts of them; no
+        article is in two parts."""
+        index = cls(articles)
+        index.folder, index.added = path, list(added)
         return index
 
+    @classmethod
+    def merge(cls, articles: DataFrame, folders: list[str], path: str) -> None:
+        """Write several parts of an index as one, without reading any text."""
+        parts = cls.load(articles, *folders)
+        parts.doc_runs.write.parquet(f"{path}/article_runs")
+        parts._newest.write.parquet(f"{path}/newest")
+
     # -- pattern preparation -------------------------------------------------------------
 
     def _prepare(self, patterns: DataFrame) -> tuple[DataFrame, list[int], dict[str, int]]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import title_of
-from tidings.operators.matching import keyword_filter
+from tidings.operators.matching import CorpusIndex, keyword_filter
 from tidings.operators.ranking import newest, ranked_ids, top_per_key
 from tidings.sources.tables import article_index
 from tidings.sources.tables import articles as read_articles
@@ -152,10 +152,16 @@ def category_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_index(spark: SparkSession, root: str) -> DataFrame:
-    """The words of the stored index, as runs of the letters a-z: how many articles hold each and
-    the ten newest of them. Builds the index if this is the first search since the load."""
+    """The words of the stored index. Builds the index if this is the first search since the
+    load."""
+    return index_words(article_index(spark, root))
+
+
+def index_words(index: CorpusIndex) -> DataFrame:
+    """The words of an index, as runs of the letters a-z: how many articles hold each and the ten
+    newest of them."""
     letters = F.explode(F.regexp_extract_all("run", F.lit("[a-z]+"), 0))
-    words = article_index(spark, root).doc_runs.select("row_id", letters.alias("run")).distinct()
+    words = index.doc_runs.select("row_id", letters.alias("run")).distinct()
     counts = words.groupBy("run").agg(F.count("*").alias("articles"))
     newest_ids = ranked_ids(top_per_key(words, ["run"], 10), ["run"])
     return counts.join(newest_ids.withColumnRenamed("result_ids", "newest"), "run")

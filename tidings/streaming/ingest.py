@@ -25,8 +25,9 @@ def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | Non
     return spark.read.parquet(folder).filter(F.col("batch_id") != batch_id)
 
 
-def drop_loader(spark: SparkSession, out: str):
-    """foreachBatch function appending a batch of deliveries to the tables under `out`."""
+def drop_loader(spark: SparkSession, out: str, stored_rows: int = 0):
+    """foreachBatch function appending a batch of deliveries to the tables under `out`. Articles are
+    numbered after `stored_rows`."""
     articles, paths, rejected = f"{out}/articles", f"{out}/paths", f"{out}/rejected"
     progress = f"{out}/progress"
 
@@ -38,11 +39,11 @@ def drop_loader(spark: SparkSession, out: str):
         # One row per earlier batch holds its last row id, so the next number is found
         # without reading the article table.
         done = _earlier(spark, progress, batch_id)
-        start = 0
+        start = stored_rows
         if done is not None:
-            start = done.agg(F.max("last_row_id")).first()[0] or 0
+            start = done.agg(F.max("last_row_id")).first()[0] or start
         recs = number_rows(stored(typed_records(checked), "records"), ["arrived", "drop_id"], start)
-        rows = recs.select("row_id", "category", "text", title_of("text").alias("title"), "views")
+        rows = recs.select("row_id", "category", "text", title_of("text").alias("title"), "views", "arrived")
         rows.write.mode("overwrite").parquet(f"{articles}/batch_id={batch_id}")
         last = spark.read.parquet(f"{articles}/batch_id={batch_id}").agg(F.max("row_id")).first()[0]
         spark.createDataFrame([(last if last is not None else start,)], "last_row_id BIGINT").write.mode(
