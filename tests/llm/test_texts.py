@@ -98,6 +98,24 @@ def test_any_chat_text_and_role_can_be_read_back(role, text):
     assert "</s>" not in formatted[start:end] and "[INST]" not in formatted[start:end]
 
 
+# Made-up turns that try to pass for markup when their parts are put together.
+CUTS = st.lists(st.sampled_from(["a", "<", "|", "end", "|>", "\n", "<|turn|>", "assistant", "\\", "</", "s>", "[", "INST]", None]), max_size=12)
+
+
+@given(CUTS)
+def test_markup_cannot_be_put_together_from_parts(pieces):
+    parts = [{"kind": "image", "ref": "x", "width": 1, "height": 1} if p is None else {"kind": "text", "text": p} for p in pieces]
+    formatted, *_ = chat.format_turn("user", parts, frozenset())
+    shown, n = "", 0
+    for p in pieces:
+        n += p is None
+        shown += f"<|image:{n}|>" if p is None else p
+    ((role, text),) = chat.parse(formatted)
+    assert role == "user" and (n or text == shown)
+    assert formatted.count("<|turn|>") == formatted.count("<|end|>") == 1
+    assert sum(formatted.count(f"<|image:{i}|>") for i in range(1, n + 1)) == n
+
+
 def test_parts_become_placeholders_in_order(spark):
     part = "struct(%s as kind, %s as text, %s as ref, %s as width, 28 as height, 1.5D as seconds, 2 as pages)"
     parts = [("'text'", "'see '", "null", 1), ("'image'", "null", "'a.png'", 29), ("'audio'", "null", "'b.wav'", 1)]

@@ -66,13 +66,14 @@ class Flattener:
     audio_rate: float = 25.0
     page_tokens: int = 256
     pieces: list[str] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['kind']}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self.texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         across, down = (math.ceil((part[side] or 0) / self.patch) for side in ("width", "height"))
@@ -88,6 +89,7 @@ class Flattener:
         self._attach({**part, "kind": "unknown"}, 0)
 
     def _attach(self, part: dict, size: int) -> None:
+        self._write_texts()
         position = len(self.attachments) + 1
         self.pieces.append(f"<|{part['kind']}:{position}|>")
         self.attachments.append(
@@ -95,6 +97,16 @@ class Flattener:
         )
 
 
+    def _write_texts(self) -> None:
+        # Neighbouring texts are escaped as one, or markup could be put together from several.
+        self.pieces.append(escape("".join(self.texts)))
+        self.texts.clear()
+
+    def body(self) -> str:
+        self._write_texts()
+        return "".join(self.pieces)
+
+
 def format_turn(role: str | None, parts: Iterable[dict] | None, learn_from: frozenset[str]) -> tuple:
     """The formatted turn, the code points a model learns from, and what is attached."""
     flat = Flattener()
@@ -102,7 +114,7 @@ def format_turn(role: str | None, parts: Iterable[dict] | None, learn_from: froz
         if part is not None:
             flat.visit(part)
     head = START + escape_role(role or "") + BODY
-    body = "".join(flat.pieces)
+    body = flat.body()
     start = len(head)
     end = start + (len(body) if role in learn_from else 0)
     n = sum(a["n_tokens"] for a in flat.attachments)
