@@ -4,12 +4,15 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import made
 from pyspark.sql import functions as F
-from tidings.llm import jobs, mixing, rans, search, token_files
+from tidings.llm import jobs, mixing, rans, search, token_files, tokens
 from tidings.session import fresh_dir
 
 
@@ -25,6 +28,28 @@ def test_coded_ids_round_trip_and_restart_at_checkpoints(n):
             rans.decode(block[:-1] + bytes([block[-1] ^ 1]), table)
 
 
+PIECES = ["don't", "'s", "'", "it's", "a", "B", "é", "e\u0301", "7", "42", "\u20e3", ".", ",", "...", "(", "\"", "…", "½", " ", "\n", "<|endoftext|>", "日本", "🙂", "_", "x-ray", "!'t"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), max_size=8))
+def test_ids_of_words_are_those_of_the_whole_text(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids, counts = tokens.encoder(tokens.load(path)).encode(pa.array(texts, pa.string()))
+    whole = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)] if texts else []
+    assert counts.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 400)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = tokens.WordEncoder(tokens.load(path)), Tokenizer.from_file(path)
+    for n in range(0, 3000, 300):
+        text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(n, n + 350))
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     monkeypatch.setattr(token_files, "BLOCK_IDS", 500)

@@ -107,12 +107,17 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         a = b
 
 
-def split(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, fold: bool) -> Words:
-    """Words made of the bytes marked in `kind`; `fold` ignores the case of A-Z."""
+def split(
+    data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, fold: bool, cuts: np.ndarray | None = None
+) -> Words:
+    """Words made of the bytes marked in `kind`; `fold` ignores the case of A-Z. Words are also
+    cut before the bytes marked in `cuts`."""
     inside = kind[data]
     texts = offsets[:-1][np.diff(offsets) > 0]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if cuts is not None:
+        begins |= cuts & inside
     begins[texts] = inside[texts]
     stops = np.zeros(len(data) + 1, bool)
     stops[1:] = inside
