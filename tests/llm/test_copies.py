@@ -1,5 +1,6 @@
 """Passage, line and document copies against brute force."""
 
+import random
 import re
 from collections import Counter
 from math import comb
@@ -86,12 +87,14 @@ def groups(values, percent=85):
     for t in values:
         w = WORD.findall((t or "").translate(LOWER))
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(sets)))
-    for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= percent * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
     return [len(s) for s in sets], group
 
 
@@ -110,6 +113,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(made.empty(spark)).count() == 0
 
 
+def test_a_large_family_gives_fewer_links_than_members(spark, monkeypatch):
+    """Many members lie just below the threshold of the hub and of most others."""
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(300)]
+    values = []
+    for i in range(260):
+        changed = set(rng.sample(range(300), rng.randint(2, 6)))
+        values.append(" ".join(f"x{i}" if j in changed else w for j, w in enumerate(base)))
+    emitted, apart = [], near_duplicates._apart
+
+    def counting(*args):
+        links = apart(*args).cache()
+        emitted.append(links.count())
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_apart", counting)
+    rows = near_duplicates.near_duplicates(made.documents(spark, values)).orderBy("doc_id").collect()
+    group = groups(values)[1]
+    assert [r.component_id for r in rows] == [3 * g + 1 for g in group]
+    assert 0 < emitted[0] < 2 * len(values) and 3 < len(set(group)) < 200
+
+
 def test_bands_bring_pairs_at_any_threshold_together():
     for percent in range(10, 100):
         bands, size = near_duplicates._layout(percent)

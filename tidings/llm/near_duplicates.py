@@ -6,8 +6,9 @@ signature bring similar documents together, in two passes that never pair a whol
 
 1. The members of a band's bucket are compared with its hub, the member that meets most others.
    That joins a large family of copies through a handful of hubs.
-2. Members of a bucket that are still in different components are screened by their signatures
-   inside the task, and only pairs that may reach the threshold leave it.
+2. Members of a bucket that are still outside its largest component are compared with all others of
+   other components inside the task. Signatures rule most pairs out, and a link is reported only if
+   it joins two components that were still apart, so a group gives fewer links than it has members.
 
 Every link is confirmed on the full shingle sets. Documents with equal sets are one from the start."""
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm import words as W
@@ -147,55 +148,63 @@ def _sets(size: int):
     return run
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether the intersection of two sets is at least `percent` hundredths of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    same = int((both[1:] == both[:-1]).sum())
+    return 100 * same >= percent * (len(both) - same)
+
+
 def _confirm(percent: int):
-    """Keeps pairs whose intersection is at least `percent` hundredths of their union."""
+    """Keeps the pairs that are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.sort(np.concatenate([x, y]))
-                    same = int((both[1:] == both[:-1]).sum())
-                    keep[i] = 100 * same >= percent * (len(x) + len(y) - same)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            pairs = zip(_arrays(batch, "x", np.uint64), _arrays(batch, "y", np.uint64), strict=True)
+            keep = [_similar(x, y, percent) for x, y in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _screen(least: float):
-    """Goes through buckets of (key, group, id, component, bands, sketch) and yields pairs from
-    different components that their sketches don't rule out, each at the first band they share."""
-
-    def pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, parts = np.asarray(group.column("id")), np.asarray(group.column("component"))
-        side = np.asarray(group.column("side"))
-        key = group.column("key")[0].as_py()
-        bands = np.stack([np.asarray(x.values) for x in group.column("bands")])
-        sketch = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in group.column("sketch")])
-        found = []
-        for i in range(len(ids) - 1):
-            j = np.flatnonzero(parts[i + 1 :] != parts[i]) + i + 1
-            if side[-1]:  # two blocks of a large bucket: only pairs across them
-                j = j[side[j] != side[i]]
-            equal = (sketch[j] == sketch[i]).mean(1)
-            j = j[(equal - 1 / 256) / (1 - 1 / 256) >= least]
-            same = bands[j] == bands[i]
-            j = j[bands[i][same.argmax(1)] == key] if len(j) else j
-            found.append(np.stack([np.full(len(j), ids[i]), ids[j]]))
-        return np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+def _arrays(rows: pa.RecordBatch | pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)]
+
+
+def _joining_links(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Links of the group's `left` rows to others that join different components. A pair that has
+    several bands in common is compared at the first of them."""
+    ids, parts = np.asarray(group.column("id")), np.asarray(group.column("component")).copy()
+    left, outside = np.asarray(group.column("left")), np.asarray(group.column("outside"))
+    key = group.column("key")[0].as_py()
+    bands = np.stack([np.asarray(x.values) for x in group.column("bands")])
+    sketch, sets = np.stack(_arrays(group, "sketch", np.uint8)), _arrays(group, "shingles", np.uint64)
+    for i in np.flatnonzero(left):
+        # Two rows outside the largest component meet twice, once on either side.
+        j = np.flatnonzero(~left & (parts != parts[i]) & (~outside | (ids > ids[i])))
+        equal = ((sketch[j] == sketch[i]).mean(1) - 1 / 256) / (1 - 1 / 256)
+        likely = np.argsort(-equal, kind="stable")[: int((equal >= _least(percent)).sum())]
+        for k in j[likely]:
+            if parts[k] != parts[i] and bands[i][(bands[k] == bands[i]).argmax()] == key and _similar(sets[i], sets[k], percent):
+                parts[parts == parts[k]] = parts[i]
+                yield ids[i], ids[k]
+
+
+def _join_groups(percent: int):
+    """Goes through groups of rows (key, i, j), each sorted to lie together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def done() -> pa.RecordBatch:
-            a, b = pairs(pa.Table.from_batches(held))
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            links = np.array(list(_joining_links(pa.Table.from_batches(held), percent)), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
         last = None
         for batch in batches:
-            keys = np.stack([np.asarray(batch.column("key")), np.asarray(batch.column("group"))], 1)
+            keys = np.stack([np.asarray(batch.column(c)).astype(np.int64) for c in ("key", "i", "j")], 1)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
                 if last is not None and tuple(keys[a]) != last:
@@ -222,27 +231,32 @@ def _hubs(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _apart(buckets: DataFrame, joined: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Pairs within a bucket that may be similar and aren't in one component yet. A bucket over
-    BLOCK members is compared block by block."""
+def _apart(buckets: DataFrame, joined: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components left in each bucket.
+
+    The members outside a bucket's largest component are compared with all its members, in blocks
+    of at most about BLOCK by BLOCK."""
     part = F.coalesce("component", "id")
     members = buckets.join(joined, "id", "left").select("key", "id", "n", part.alias("component"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    members = members.join(mixed.filter("x < y").select("key"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = members.withColumn("own", own).withColumn("other", other)
-    group = F.least("own", "other") * blocks + F.greatest("own", "other")
-    dealt = dealt.select(
-        "key", "id", "component", group.cast("bigint").alias("group"), (F.col("own") > F.col("other")).cast("int").alias("side")
-    )
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), F.max("n").alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"), F.max("n").alias("n"))
+    apart = largest.select("key", F.col("most.component").alias("main"), (F.col("n") - F.col("most.size")).alias("rest"))
+    members = members.join(apart.filter("rest > 0"), "key").withColumn("outside", F.col("component") != F.col("main"))
+
+    def block(size: str) -> tuple[Column, Column]:
+        count = F.ceil(F.col(size) / BLOCK).cast("int")
+        return F.pmod(F.xxhash64("id"), count).cast("int"), F.explode(F.sequence(F.lit(0), count - 1))
+
+    (own_i, every_i), (own_j, every_j) = block("rest"), block("n")
+    columns = ["key", "id", "component", "outside"]
+    left = members.filter("outside").select(*columns, F.lit(True).alias("left"), own_i.alias("i"), every_j.alias("j"))
+    right = members.select(*columns, F.lit(False).alias("left"), own_j.alias("j"), every_i.alias("i"))
     return (
-        dealt.join(sketches, "id")
-        .repartition("key", "group")
-        .sortWithinPartitions("key", "group", "side")
-        .mapInArrow(_screen(least), "a bigint, b bigint")
-        .distinct()
+        left.unionByName(right)
+        .join(compared, "id")
+        .repartition("key", "i", "j")
+        .sortWithinPartitions("key", "i", "j")
+        .mapInArrow(_join_groups(percent), "a bigint, b bigint")
     )
 
 
@@ -278,7 +292,7 @@ def near_duplicates(
     links = stored(confirmed(_hubs(buckets)), "links")
     joined = components(links)
     sketches = signed.select("id", "bands", "sketch").dropDuplicates(["id"])
-    more = confirmed(_apart(buckets, joined, sketches, _least(percent)))
+    more = _apart(buckets, joined, sketches.join(shingles.dropDuplicates(["id"]), "id"), percent)
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = first.withColumnRenamed("id", "first").join(joined, F.col("first") == joined["id"], "left")
