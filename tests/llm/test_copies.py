@@ -51,7 +51,7 @@ def lines_left(values):
             if re.search(r"\S", line, re.A) and line not in first:
                 first[line] = (d, i)
                 before.append(line)
-    late = {b for j, b in enumerate(before) if len(b) >= 20 and any(edit(a, b) for a in before[:j] if len(a) >= 20)}
+    late = {b for j, b in enumerate(before) if len(b) >= 20 and any(edit(a, b) for a in before[:j])}
     for d, text in enumerate(values):
         lines = (text or "").split("\n")
         keep = [x for i, x in enumerate(lines) if x not in first or (first[x] == (d, i) and x not in late)]
@@ -71,7 +71,7 @@ def test_lines_equal_brute_force(spark):
     line = "Read our terms and conditions."
     edits = [line, line[1:], line[:-1], "X" + line, line.replace("o", "ö", 1), line + "é", line[:9] + line[10:]]
     values = [f"{a}\n\nown line {i}\n{line}" for i, a in enumerate(edits)]
-    values += [None, "", "\n\n", "short", "shart", line[2:], "a\n\na", *made.texts()]
+    values += [None, "", "\n\n", "short", "shart", "y" * 19, "y" * 20, "z" * 20, "z" * 19, line[2:], "a\n\na", *made.texts()]
     want, late = lines_left(values)
     assert len(late) >= 6
     rows = line_copies.drop_repeated_lines(made.documents(spark, values)).orderBy("doc_id").collect()

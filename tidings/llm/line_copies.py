@@ -95,8 +95,9 @@ def _suspects(lines: DataFrame, parts: int) -> DataFrame:
     return keys.join(shared.filter("x <> y").select("rest"), "rest", "left_semi").select("hash").distinct()
 
 
-def _one_edit_later(lines: DataFrame) -> DataFrame:
-    """Hashes of those `lines` (hash, at, text) that follow one a single edit away."""
+def _one_edit_later(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Hashes of those `lines` (hash, at, text) that follow one a single edit away and have at least
+    `min_chars` characters."""
     variants = lines.select("hash", "text").mapInArrow(_variants, "key bigint, place int, hash bigint")
     variants = stored(variants.join(lines.select("hash", "at"), "hash"), "line_variants")
     earliest = F.min(F.struct("at", F.col("hash").alias("other"))).alias("first")
@@ -110,7 +111,9 @@ def _one_edit_later(lines: DataFrame) -> DataFrame:
     a = lines.select("hash", F.col("at").alias("at_a"), F.col("text").alias("a"))
     b = lines.select(F.col("hash").alias("other"), F.col("at").alias("at_b"), F.col("text").alias("b"))
     near = pairs.join(a, "hash").join(b, "other").filter(F.levenshtein("a", "b", 1) == 1)
-    return near.select(F.when(F.col("at_a") > F.col("at_b"), F.col("hash")).otherwise(F.col("other")).alias("hash")).distinct()
+    later = F.when(F.col("at_a") > F.col("at_b"), F.struct("hash", F.col("a").alias("text")))
+    later = later.otherwise(F.struct(F.col("other").alias("hash"), F.col("b").alias("text")))
+    return near.select(later.alias("later")).filter(F.length("later.text") >= min_chars).select("later.hash").distinct()
 
 
 def drop_repeated_lines(
@@ -119,8 +122,9 @@ def drop_repeated_lines(
     """`docs` with the repeated lines taken out of `text`, and n_lines and n_removed.
 
     A line goes if an earlier one (by document id, then place) equals it or, for lines of
-    `min_chars` characters or more, is one inserted, deleted or replaced character away. Blank
-    lines stay and don't count. A null text stays null; rows alike in everything are one row to
+    `min_chars` characters or more, is one inserted, deleted or replaced character away. Shorter
+    lines often say something else by one character, as "Page 1" and "Page 2" do. Blank lines stay
+    and don't count. A null text stays null; rows alike in everything are one row to
     this job and keep the same lines."""
     docs = docs.drop(*ADDED)
     keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
@@ -132,12 +136,13 @@ def drop_repeated_lines(
     lines = lines.filter(F.col("text").rlike(r"\S"))
     first = stored(lines.groupBy("hash").agg(F.min("at").alias("at")), "first_lines")
 
-    long = lines.filter(F.length("text") >= min_chars)
+    # The earlier line may be one character shorter.
+    long = lines.filter(F.length("text") >= min_chars - 1)
     # The later filter and the variants read the few texts that pass the first one.
     likely = long.join(first, ["hash", "at"]).join(_suspects(long, 2), "hash", "left_semi")
     likely = stored(likely.dropDuplicates(["hash"]), "likely_lines")
     likely = stored(likely.join(_suspects(likely, 16), "hash", "left_semi"), "likely_lines")
-    later = _one_edit_later(likely).withColumn("later", F.lit(True))
+    later = _one_edit_later(likely, min_chars).withColumn("later", F.lit(True))
 
     kept = first.join(later, "hash", "left").select("hash", F.col("at").alias("first"), "later")
     gone = lines.select("hash", "at").join(kept, "hash").filter((F.col("at") != F.col("first")) | F.col("later"))
