@@ -33,10 +33,10 @@ KEYWORD_PROMPT = (
 
 # Prompt asking for the six structured search fields as a JSON object.
 STRUCTURED_PROMPT = (
-    "Read the question below and answer with one JSON object and nothing else. Include only "
-    "the fields the question supports: keyword (a search term), min_score and max_score "
-    "(integer ratings from 1 to 5), product (a product name or id), user (a user name or id) "
-    "and sentiment (positive, negative or neutral).\n\nQuestion: {question}"
+    "Someone is looking for product reviews and writes:\n\n{question}\n\n"
+    "Turn this into a search. Your whole answer is a JSON object. Its string entries are called "
+    "keyword, product, user and sentiment; min_score and max_score are whole stars, one to five. "
+    "Leave out every entry that the request says nothing about."
 )
 
 REPLY_SCHEMA = "question STRING, reply STRING"
