@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import answers, browse, corpus, history, ingest, learn, questions, replies, responses, suggest, traffic
+from tidings.plans import answers, browse, corpus, history, ingest, learn, migrate, questions, replies, responses, suggest, traffic
 from tidings.streaming import alerts as stream_alerts
 from tidings.streaming import answers as stream_answers
 from tidings.streaming import index as stream_index
 from tidings.streaming import ingest as stream_ingest
+from tidings.streaming import rising as stream_rising
 from tidings.streaming import traffic as stream_traffic
 
 JOBS = {
@@ -58,6 +59,8 @@ JOBS = {
     "ingest_corpus": ingest.ingest_corpus,
     "ingest_folder": ingest.ingest_folder,
     "ingest_replace": ingest.ingest_replace,
+    "migrate_corpus": migrate.migrate_corpus,
+    "rising_keywords": stream_rising.rising_keywords,
     "browse_news": browse.browse_news,
     "search_pages": browse.search_pages,
     "write_listings": browse.write_listings,

@@ -10,6 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import stored
+
 
 def quantile_blocks(df: DataFrame, order_col: str, blocks: int) -> DataFrame:
     """Adds `block`, a number that never decreases with `order_col`, from approximate
@@ -49,3 +51,24 @@ def max_before(
         .withColumn(out_col, F.greatest("_before_row", "_before_block"))
         .drop("block", "_before_row", "_before_block")
     )
+
+
+def number_per_key(df: DataFrame, key: str, order_col: str, out_col: str) -> DataFrame:
+    """Adds `out_col`: 1, 2, ... among the rows with the same `key`, by `order_col`, which must be
+    unique per key.
+
+    Rows are sorted into ranges of both columns, so that a key with very many rows is numbered in
+    several ranges side by side. They are stored, so that a row stays in its range."""
+    ranged = df.repartitionByRange(key, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = stored(ranged, "numbered")
+    inside = F.row_number().over(Window.partitionBy(key, "_range").orderBy(order_col))
+    counts = ranged.groupBy(key, "_range").agg(F.count("*").alias("_n"))
+    # One row per key and range; most keys lie in a single one and need no offset.
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.sum("_n").over(earlier)).filter("_before > 0")
+    return (
+        ranged.withColumn("_inside", inside)
+        .join(offsets.select(key, "_range", "_before"), [key, "_range"], "left")
+        .withColumn(out_col, (F.col("_inside") + F.coalesce("_before", F.lit(0))).cast("bigint"))
+        .drop("_range", "_inside", "_before")
+    )

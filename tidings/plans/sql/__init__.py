@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from tidings.functions.csv import NULL_TOKENS
+
 # Python's white space set as DuckDB characters (same set as functions.text.UNICODE_SPACES).
 SPACES = "||".join(
     f"chr({c})"
@@ -97,6 +99,7 @@ def fragments() -> dict[str, str]:
     folded = FOLDED.format(fold_text=FOLD.format(x="text"))
     return {
         "keyword_replies": KEYWORD_REPLIES.format(**base),
+        "null_tokens": ", ".join(f"'{t}'" for t in NULL_TOKENS),
         "spaces": SPACES,
         "questions": questions,
         "folded_articles": folded,
