@@ -7,6 +7,7 @@ different ones. Each worker remembers the words it has met and hands only new on
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -17,8 +18,11 @@ from tokenizers import Tokenizer
 
 from tidings.llm import words as W
 
-#: Words a worker remembers before it starts afresh (about 50 bytes each).
-REMEMBERED = 2_000_000
+#: Words a worker remembers before it starts afresh (about 50 bytes each). It keeps them while it
+#: does other work.
+REMEMBERED = 1_000_000
+#: New words given to the tokenizer at once, whose answers take far more memory than the ids.
+LEARNED = 8192
 
 #: Part of the splitting pattern of tokenizers whose tokens hold letters, one digit, or neither.
 APART = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -160,7 +164,8 @@ class WordEncoder:
             if len(new):
                 sample = np.empty(len(distinct), np.int64)
                 sample[code] = np.arange(len(code))
-                self._learn(w, distinct[new], sample[new])
+                for some in np.split(new, range(LEARNED, len(new), LEARNED)):
+                    self._learn(w, distinct[some], sample[some])
                 at = self.known.find(distinct)
             begin, size = self.begin[at][code], self.size[at][code]
             ends = np.zeros(len(code) + 1, np.int64)
@@ -178,6 +183,8 @@ _ENCODERS: dict[str, WordEncoder] = {}
 def encoder(content: str) -> WordEncoder:
     """This worker's encoder, which keeps its words from one task to the next."""
     if content not in _ENCODERS:
+        # A task has one core; threads of the tokenizer's own would each hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _ENCODERS.clear()
         _ENCODERS[content] = WordEncoder(content)
     return _ENCODERS[content]
