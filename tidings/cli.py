@@ -79,6 +79,7 @@ JOBS = {
     "request_minute_counts": stream_traffic.request_minute_counts,
     "impute_category": learn.impute_category,
     "learn_question_category": learn.learn_question_category,
+    "learn_keywords": learn.learn_keywords,
     "semantic_search": learn.semantic_search,
     "suggest_keywords": suggest.suggest_keywords,
     "answers_at_time": history.answers_at_time,
