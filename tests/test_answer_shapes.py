@@ -2,9 +2,11 @@
 
 import json
 import tempfile
+from pathlib import Path
 
 from tidings.plans import answers, responses
 from tidings.sources import requests as rq
+from tidings.sources.versioned import current_version
 
 ARTICLES = [
     (1, "tech", "Storm hits. More soon.", "old", 7),
@@ -66,3 +68,12 @@ def test_answering_again_adds_only_new_requests(spark):
     assert responses.merge_new_answers(spark, log, articles, table) == 0
     rows = {r.request_id: r.result_ids for r in spark.read.parquet(table).collect()}
     assert rows == {10: [4, 2, 1], 11: [4, 2, 1], 12: [], 13: [], 14: None, 15: None}
+
+
+def test_stored_responses_take_less_room_than_their_texts(spark):
+    made = spark.range(20).selectExpr("id AS request_id", "repeat('A storm, again. ', 500) AS response")
+    out = tempfile.mkdtemp(prefix="tidings-test-") + "/responses"
+    responses.write_json_responses(made, out)
+    files = Path(current_version(spark, out)).glob("part-*")
+    assert sum(f.stat().st_size for f in files) < 20 * 500 * 16 / 4
+    assert sorted(responses.read_json_responses(spark, out).collect()) == sorted(made.collect())
