@@ -86,6 +86,12 @@ def test_vectors_without_any_use_give_empty_results(spark):
     assert (model.n, len(model.values), whitening.whiten(table, model).count()) == (0, 0, 0)
 
 
+def test_a_zero_eigenvalue_is_not_taken_for_a_leading_one():
+    for angle in np.linspace(0, np.pi, 200):
+        axis = np.array([np.cos(angle), np.sin(angle)])
+        assert spectrum.leading(np.outer(axis, axis), 5)[0] == pytest.approx([1.0], abs=1e-9)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(1, 12), st.integers(0, 10_000), st.booleans())
 def test_leading_eigenvectors_are_found_in_order(size, seed, repeated):

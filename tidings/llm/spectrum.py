@@ -69,7 +69,8 @@ def leading(a: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
             narrow = high - low <= 8 * least
             if narrow or (counts[low] == n and counts[high] == n - 1):
                 value, x = _refine(a, (low + high) / 2, vectors, size)
-                if narrow or low - least <= value <= high + least:
+                # Not even slightly below: next to the lowest bound lie the eigenvalues that are zero.
+                if narrow or low < value <= high + least:
                     break
             counts[(low + high) / 2] = count_above(a, (low + high) / 2)
         values.append(value)
