@@ -70,3 +70,18 @@ def test_index_is_built_once_and_again_after_a_load(spark, root, monkeypatch):
     more.write.mode("append").parquet(f"{table}/articles.parquet")
     assert article_index(spark, table).vocabulary.filter("run = 'quince'").count() == 1
     assert len(built) == 2
+
+
+def test_matches_are_one_list_per_block(spark):
+    ids = [5, 9, (1 << matching.BLOCK_BITS) + 1, (3 << matching.BLOCK_BITS) + 2]
+    rows = [(i, "tech", "plum plums", None, None) for i in ids] + [(7, "tech", "pear", None, None)]
+    index = matching.CorpusIndex(spark.createDataFrame(rows, SCHEMAS["articles"]))
+    patterns = spark.createDataFrame([("plum",), ("pl_m",), ("fig",)], "pattern STRING")
+    lists = index.matches_by_block(patterns).collect()
+    want = [(0, [9, 5]), (1, [ids[2]]), (3, [ids[3]])]
+    for pattern in ("plum", "pl_m"):
+        assert sorted((r.block, r.ids) for r in lists if r.pattern == pattern) == want
+    assert len(lists) == 6
+    assert {r.pattern: (r.total, r.newest_row_id) for r in index.totals(patterns).collect()} == {
+        "plum": (4, ids[3]), "pl_m": (4, ids[3]), "fig": (0, None)
+    }
