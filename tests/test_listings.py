@@ -85,3 +85,21 @@ def test_matches_are_one_list_per_block(spark):
     assert {r.pattern: (r.total, r.newest_row_id) for r in index.totals(patterns).collect()} == {
         "plum": (4, ids[3]), "pl_m": (4, ids[3]), "fig": (0, None)
     }
+
+
+def test_pages_span_blocks(spark):
+    ids = [i << (matching.BLOCK_BITS - 1) for i in range(9)]
+    sections = ["tech", "food", "tech"] * 3
+    rows = [(i, c, "plum", None, None) for i, c in zip(ids, sections)]
+    articles = spark.createDataFrame(rows, SCHEMAS["articles"])
+    asked = [(1, None, "plum", 1, 4), (2, None, "plum", 2, 4), (3, None, None, 3, 4), (4, "tech", "plum", 2, 4), (5, "tech", None, 1, 5), (6, None, "plum", 2, 4)]
+    calls = spark.createDataFrame(
+        [(*a, None) for a in asked], "request_id BIGINT, category STRING, keyword STRING, page BIGINT, limit BIGINT, error STRING"
+    )
+    filters = calls.withColumn("filter", browse.filter_key(calls.category, calls.keyword))
+    # One row for each filter and block, not for each match.
+    assert browse.filter_matches(filters, articles).count() == 20
+    got = {r.request_id: (r.total, r.result_ids) for r in browse.serve(calls, articles).collect()}
+    for request, category, _, page, limit in asked:
+        kept = [i for i, c in zip(ids, sections) if category in (None, c)][::-1]
+        assert got[request] == (len(kept), kept[(page - 1) * limit : page * limit])
