@@ -34,3 +34,7 @@ def test_route_filter_reaches_the_scan(spark, sf001):
 def test_answers_stay_in_the_jvm(spark, sf001):
     plan = plan_of(answers.nl_search(spark, sf001))
     assert "ArrowEvalPython" not in plan and "MapInPandas" not in plan and "BatchEvalPython" not in plan
+
+
+def test_word_report_moves_lists_of_articles_and_not_each_one(spark, sf001):
+    assert "row_id" not in plan_of(corpus.corpus_index(spark, sf001))

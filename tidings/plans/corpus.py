@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import title_of
-from tidings.operators.matching import CorpusIndex, keyword_filter
-from tidings.operators.ranking import newest, ranked_ids, top_per_key
+from tidings.operators.matching import LISTED, CorpusIndex, keyword_filter
+from tidings.operators.ranking import newest, top_per_key
 from tidings.sources.tables import article_index
 from tidings.sources.tables import articles as read_articles
 
@@ -160,8 +160,13 @@ def corpus_index(spark: SparkSession, root: str) -> DataFrame:
 def index_words(index: CorpusIndex) -> DataFrame:
     """The words of an index, as runs of the letters a-z: how many articles hold each and the ten
     newest of them."""
-    letters = F.explode(F.regexp_extract_all("run", F.lit("[a-z]+"), 0))
-    words = index.doc_runs.select("row_id", letters.alias("run")).distinct()
-    counts = words.groupBy("run").agg(F.count("*").alias("articles"))
-    newest_ids = ranked_ids(top_per_key(words, ["run"], 10), ["run"])
-    return counts.join(newest_ids.withColumnRenamed("result_ids", "newest"), "run")
+    letters = F.explode(F.array_distinct(F.regexp_extract_all("run", F.lit("[a-z]+"), 0)))
+    lists = index.postings.select(letters.alias("run"), "block", "ids")
+    # An article can hold the same letters in several runs, as in 'cafe' and 'cafe24'.
+    ids = F.array_distinct(F.flatten(F.collect_list("ids")))
+    held = lists.groupBy("run", "block").agg(F.sort_array(ids, asc=False).alias("ids"))
+    latest = F.flatten(F.collect_list(F.slice("ids", 1, LISTED)))
+    return held.groupBy("run").agg(
+        F.sum(F.size("ids")).alias("articles"),
+        F.slice(F.sort_array(latest, asc=False), 1, LISTED).alias("newest"),
+    )
