@@ -58,3 +58,21 @@ def test_newest_matches_are_searched_in_the_newest_articles_first(spark, monkeyp
         (" pear ", 1, 999), (" pear ", 2, 997), (" pear ", 3, 995), (" plum ", 1, 2000)
     ]
     assert sum(c.count() for c in checked) < 100
+
+
+def test_wildcards_match_as_like_does(spark, index):
+    keywords = ["phones%", "%MOBILE%", "%%", "%_", "m%e%phones", "phones%mobile", "c_t", "logs\\%", "\\E%c:", "one%\\a", "𝒜_𝒸"]
+    want = {(k, i) for k in keywords for i, t in enumerate(TEXTS, start=1) if brute.like_contains(t, k)}
+    assert sorted(map(tuple, index.matches(as_patterns(spark, keywords)).collect())) == sorted(want)
+
+
+def test_wildcards_at_the_ends_of_a_word_need_no_search_of_the_texts(spark, index):
+    kinds = {r.kind for r in index._shapes(as_patterns(spark, ["phones%", "%mobile%"])).collect()}
+    assert kinds == {"exact"}
+
+
+def test_an_article_with_a_phrase_in_several_places_is_listed_once(spark):
+    rows = [(1, "automobile phones, mobile phonestack"), (2, "mobile phone")]
+    index = CorpusIndex(spark.createDataFrame(rows, "row_id BIGINT, text STRING"))
+    got = index.top_k(as_patterns(spark, ["mobile phone"]), 3).collect()
+    assert sorted((r.rank, r.row_id) for r in got) == [(1, 2), (2, 1)]
