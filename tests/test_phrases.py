@@ -76,3 +76,10 @@ def test_an_article_with_a_phrase_in_several_places_is_listed_once(spark):
     index = CorpusIndex(spark.createDataFrame(rows, "row_id BIGINT, text STRING"))
     got = index.top_k(as_patterns(spark, ["mobile phone"]), 3).collect()
     assert sorted((r.rank, r.row_id) for r in got) == [(1, 2), (2, 1)]
+
+
+def test_a_keyword_of_many_pieces_is_not_tried_at_every_place(spark):
+    # A search that goes back for each piece would not end on such a text.
+    rows = [(1, "b" + "a" * 5000), (2, "a" * 5000 + "b")]
+    index = CorpusIndex(spark.createDataFrame(rows, "row_id BIGINT, text STRING"))
+    assert [tuple(r) for r in index.matches(as_patterns(spark, ["aa%aa%aa%aa%aa%b"])).collect()] == [("aa%aa%aa%aa%aa%b", 2)]
