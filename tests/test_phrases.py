@@ -83,3 +83,14 @@ def test_a_keyword_of_many_pieces_is_not_tried_at_every_place(spark):
     rows = [(1, "b" + "a" * 5000), (2, "a" * 5000 + "b")]
     index = CorpusIndex(spark.createDataFrame(rows, "row_id BIGINT, text STRING"))
     assert [tuple(r) for r in index.matches(as_patterns(spark, ["aa%aa%aa%aa%aa%b"])).collect()] == [("aa%aa%aa%aa%aa%b", 2)]
+
+
+def test_lists_of_articles_stay_where_they_are_for_few_keywords(spark, index):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        plan = index.matches(as_patterns(spark, ["mobile", "phone"]))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning(run" not in plan
